@@ -368,7 +368,7 @@ def restore_doctor_name(cons_v3: DataFrame, doctors: DataFrame) -> DataFrame:
 def rollback_contract(spark: SparkSession, v3: Version, run_dir: str | None = None) -> Version:
     """V3 -> V2 shape.  Original spellings, NB and U codes are not recovered."""
     run = run_dir or new_run_dir(spark, "rollback-contract")
-    back = Version("v2r", f"{run}/v2")
+    back = Version("v2r", f"{run}/v2_restored")
     pat = restore_gender(restore_addresses(v3.read(spark, "patients"), v3.read(spark, "addresses")))
     back.write(pat.select(*PATIENT_V2_COLUMNS), "patients")
     cons = restore_doctor_name(v3.read(spark, "consultations"), v3.read(spark, "doctors"))
