@@ -112,20 +112,22 @@ def substring_crosswalk(texts: DataFrame, labels: DataFrame, gram: int = GRAM) -
     return hits.groupBy("_t").agg(F.min("_id").alias("_id"))
 
 
-def link_by_substring(fact: DataFrame, text_col: str, dim: DataFrame, dim_id: str, dim_label: str,
-                      out_col: str) -> DataFrame:
-    """Set ``out_col`` where it is NULL (or absent) to the smallest ``dim_id``
-    whose normalised, non-empty ``dim_label`` occurs literally in the normalised
-    ``text_col``; NULL when none matches or the text is NULL.
-
-    The crosswalk has one row per distinct text; joining it back is a plain
-    equi-join that adaptive execution broadcasts when it is small and
-    skew-splits when one text dominates the fact table."""
+def label_crosswalk(fact: DataFrame, text_col: str, dim: DataFrame, dim_id: str, dim_label: str) -> DataFrame:
+    """(``_t`` normalised text, ``_link`` id) for every distinct non-NULL text of
+    ``fact`` that contains some normalised, non-empty label (smallest id wins)."""
     texts = (fact.select(norm(F.col(text_col)).alias("_t")).where(F.col("_t").isNotNull()).distinct())
     labels = (dim.select(norm(F.col(dim_label)).alias("_s"), F.col(dim_id).alias("_id"))
               .where(F.col("_s").isNotNull() & (F.col("_s") != ""))
               .groupBy("_s").agg(F.min("_id").alias("_id")))
-    xwalk = substring_crosswalk(texts, labels).withColumnRenamed("_id", "_link")
+    return substring_crosswalk(texts, labels).withColumnRenamed("_id", "_link")
+
+
+def apply_crosswalk(fact: DataFrame, text_col: str, xwalk: DataFrame, out_col: str) -> DataFrame:
+    """Set ``out_col`` where it is NULL (or absent) from the crosswalk.
+
+    The crosswalk has one row per distinct text; joining it is a plain equi-join
+    that adaptive execution broadcasts when it is small and skew-splits when one
+    text dominates the fact table."""
     joined = fact.join(xwalk, norm(fact[text_col]) == xwalk["_t"], "left").drop("_t")
     linked = F.col("_link")
     if out_col in fact.columns:
@@ -134,6 +136,15 @@ def link_by_substring(fact: DataFrame, text_col: str, dim: DataFrame, dim_id: st
     return joined.select(*cols, linked.cast("bigint").alias(out_col))
 
 
+def link_by_substring(fact: DataFrame, text_col: str, dim: DataFrame, dim_id: str, dim_label: str,
+                      out_col: str) -> DataFrame:
+    """Set ``out_col`` where it is NULL (or absent) to the smallest ``dim_id``
+    whose normalised, non-empty ``dim_label`` occurs literally in the normalised
+    ``text_col``; NULL when none matches or the text is NULL."""
+    xwalk = label_crosswalk(fact, text_col, dim, dim_id, dim_label)
+    return apply_crosswalk(fact, text_col, xwalk, out_col)
+
+
 def resolve_entities(df: DataFrame, col: str, stopwords: Sequence[str]) -> DataFrame:
     """Crosswalk (spelling, entity_key, ambiguous) over distinct non-NULL spellings.
 

@@ -139,6 +139,11 @@ def link_doctors(cons: DataFrame, doctors: DataFrame) -> DataFrame:
     return entities.link_by_substring(cons, "doctor_name", doctors, "id", "last_name", "doctor_id")
 
 
+def doctor_crosswalk(cons: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Normalised spelling -> doctor id, for linking rows that arrive later."""
+    return entities.label_crosswalk(cons, "doctor_name", doctors, "id", "last_name")
+
+
 def resolve_doctors(cons: DataFrame) -> DataFrame:
     return entities.resolve_entities(cons, "doctor_name", TITLE_WORDS)
 
