@@ -566,3 +566,48 @@ def gate_contract(spark: SparkSession, v2: Version, key: bytes, address_feed: Da
                                                   sev[F.col("evolution")].alias("severity"), "drift_rows", "passed")
     dr.write.mode("errorifexists").parquet(f"{out_dir}/drift_checks")
     enforce(spark.read.parquet(f"{out_dir}/drift_checks"), "sync drift")
+
+
+def rerun_backfills(spark: SparkSession, v2: Version, patients_v1: DataFrame, key: bytes,
+                    run_dir: str) -> tuple[Version, DataFrame]:
+    """Rerun the expand backfills on an expanded version after a partial run.
+
+    Only missing values are filled: addresses for patients that have none,
+    gender_new and ssn_encrypted where NULL, doctor_id where NULL.  Returns the
+    new version and (table_name, added, changed) against the given version."""
+    out = Version("v2", f"{run_dir}/v2_backfilled")
+    before_addr = v2.read(spark, "addresses")
+    fresh, _ = extract_addresses(patients_v1.join(before_addr.select(F.col("patient_id").alias("id")), "id",
+                                                  "left_anti"))
+    start = before_addr.agg(F.max("id")).first()[0] or 0
+    fresh = fresh.withColumn("id", F.col("id") + F.lit(start))
+    out.write(before_addr.unionByName(fresh), "addresses")
+
+    before_pat = v2.read(spark, "patients")
+    pat = encrypt_ssn(widen_gender(before_pat), key).select(*PATIENT_V2_COLUMNS)
+    out.write(pat, "patients")
+    before_cons = v2.read(spark, "consultations")
+    doctors = v2.read(spark, "doctors")
+    out.write(link_doctors(before_cons, doctors).select(*CONSULTATION_V2_COLUMNS), "consultations")
+    out.refer(v2, "prescriptions", "doctors", "gender_ref", COPY)
+
+    def changed(before: DataFrame, after: DataFrame, cols: list[str]) -> DataFrame:
+        b = before.select("id", *[F.col(c).alias(f"_b_{c}") for c in cols])
+        j = after.select("id", *cols).join(b, "id")
+        differs = None
+        for c in cols:
+            d = null_safe_differs(F.col(c), F.col(f"_b_{c}"))
+            differs = d if differs is None else differs | d
+        return j.agg(F.count_if(differs).cast("bigint").alias("changed"))
+
+    def added(before: DataFrame, after: DataFrame) -> DataFrame:
+        return after.select("id").join(before.select("id"), "id", "left_anti").agg(
+            F.count(F.lit(1)).cast("bigint").alias("added"))
+
+    rows = []
+    for table, cols in (("addresses", ["patient_id", "line1", "city", "postal_code"]),
+                        ("patients", ["gender_new", "ssn_encrypted"]), ("consultations", ["doctor_id"])):
+        b, a = v2.read(spark, table), out.read(spark, table)
+        rows.append(added(b, a).crossJoin(changed(b, a, cols)).select(F.lit(table).alias("table_name"),
+                                                                      "added", "changed"))
+    return out, rows[0].unionByName(rows[1]).unionByName(rows[2])
