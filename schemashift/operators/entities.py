@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from schemashift.functions.text import char_len, norm
 from schemashift.functions.tokens import token_key_column
 from schemashift.operators.ids import assign_dense_ids
+from schemashift.session import checkpoint_root
 
 GRAM = 3
 
@@ -119,7 +120,10 @@ def label_crosswalk(fact: DataFrame, text_col: str, dim: DataFrame, dim_id: str,
     labels = (dim.select(norm(F.col(dim_label)).alias("_s"), F.col(dim_id).alias("_id"))
               .where(F.col("_s").isNotNull() & (F.col("_s") != ""))
               .groupBy("_s").agg(F.min("_id").alias("_id")))
-    return substring_crosswalk(texts, labels).withColumnRenamed("_id", "_link")
+    # The distinct texts feed several branches; checkpointing them once keeps the
+    # fact table from being scanned again for each branch.
+    checkpoint_root(fact.sparkSession)
+    return substring_crosswalk(texts.checkpoint(eager=True), labels).withColumnRenamed("_id", "_link")
 
 
 def apply_crosswalk(fact: DataFrame, text_col: str, xwalk: DataFrame, out_col: str) -> DataFrame:
@@ -155,7 +159,9 @@ def resolve_entities(df: DataFrame, col: str, stopwords: Sequence[str]) -> DataF
     ``array_except``; no pair is formed between keys that share no rare token.
     """
     names = df.select(F.col(col).alias("_name")).where(F.col("_name").isNotNull()).distinct()
-    keyed = names.withColumn("_key", token_key_column(F.col("_name"), stopwords))
+    checkpoint_root(df.sparkSession)
+    # Keys are computed once (the UDF would otherwise run again in every branch).
+    keyed = names.withColumn("_key", token_key_column(F.col("_name"), stopwords)).checkpoint(eager=True)
     keys = keyed.select("_key").where(F.size("_key") > 0).distinct()
     key_tokens = keys.select("_key", F.explode("_key").alias("_tok"))
     tok_freq = key_tokens.groupBy("_tok").agg(F.count(F.lit(1)).alias("_f"))

@@ -60,23 +60,36 @@ def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str, name
 def profile(df: DataFrame, approx_rsd: float | None = None) -> DataFrame:
     """Per column: NULL count, distinct non-NULL values, minimum and maximum as text.
 
-    Exact by default; with ``approx_rsd`` the distinct count is a HyperLogLog++
-    estimate (``distinct_estimate``, double) that needs no per-value shuffle."""
+    NULL counts and typed minimum/maximum come from one aggregate.  Exact
+    distinct counts come from one more: every row is exploded into
+    (column, value-as-text) pairs (the text form is one-to-one for these types),
+    deduplicated by a partial aggregate, then counted per column; this avoids
+    one expanded copy of the data per column.  With ``approx_rsd`` the count is
+    a HyperLogLog++ estimate (``distinct_estimate``, double) with no shuffle of
+    values at all."""
+    cols = df.columns
     aggs = []
-    for i, c in enumerate(df.columns):
+    for i, c in enumerate(cols):
         col = F.col(c)
-        distinct = (F.approx_count_distinct(col, approx_rsd).cast("double") if approx_rsd is not None
-                    else F.count_distinct(col).cast("bigint"))
-        aggs += [F.count_if(col.isNull()).alias(f"n{i}"), distinct.alias(f"d{i}"),
-                 as_text(F.min(col)).alias(f"lo{i}"), as_text(F.max(col)).alias(f"hi{i}")]
+        aggs += [F.count_if(col.isNull()).alias(f"n{i}"), as_text(F.min(col)).alias(f"lo{i}"),
+                 as_text(F.max(col)).alias(f"hi{i}")]
+        if approx_rsd is not None:
+            aggs.append(F.approx_count_distinct(col, approx_rsd).cast("double").alias(f"d{i}"))
     one = df.agg(*aggs)
     dname = "distinct_estimate" if approx_rsd is not None else "distinct_count"
     rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("null_count"),
-                 F.col(f"d{i}").alias(dname), F.col(f"lo{i}").alias("min_value"),
-                 F.col(f"hi{i}").alias("max_value"))
-        for i, c in enumerate(df.columns)])).alias("_r")
-    return one.select(rows).select("_r.*")
+        F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("null_count"),
+                 *([F.col(f"d{i}").alias(dname)] if approx_rsd is not None else []),
+                 F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
+        for i, c in enumerate(cols)])).alias("_r")
+    stats = one.select(rows).select("_r.*")
+    if approx_rsd is None:
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_i"), as_text(F.col(c)).alias("_v")) for i, c in enumerate(cols)])).alias("_p"))
+        distinct = (pairs.select("_p._i", "_p._v").where(F.col("_v").isNotNull()).distinct()
+                    .groupBy("_i").agg(F.count(F.lit(1)).alias(dname)))
+        stats = stats.join(distinct, "_i", "left").withColumn(dname, F.coalesce(F.col(dname), F.lit(0)).cast("bigint"))
+    return stats.orderBy("_i").select("column_name", "null_count", dname, "min_value", "max_value")
 
 
 def key_status(counted: Column) -> Column:
