@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,12 +63,19 @@ def build_dimension(pairs: DataFrame, first_name_rules, surname_rules, as_of, id
         rule_chain(n, [(v, [w]) for v, w in surname_rules], n).alias("last_name"),
         F.lit(None).cast("string").alias("specialty"),
         F.lit(None).cast("string").alias("email"),
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+        _ntz_literal(as_of).alias("created_at"),
         n.alias("normalized_name"),
         F.col("original_name"),
     )
 
 
+def _ntz_literal(value) -> Column:
+    """A zone-less timestamp literal, built from text so no session time zone applies."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def _substrings(c: Column, length: int) -> Column:
     """All substrings of ``c`` with exactly ``length`` characters (may hold shorter
     strings when ``c`` is shorter; callers filter on length)."""
