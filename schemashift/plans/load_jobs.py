@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from schemashift.plans import medical as M
 from schemashift.session import new_run_dir
 from schemashift.sources import conform as C
-from schemashift.sources.specs import (ADDRESS_CHANGES, ADDRESS_TYPES, CONSULTATION_CHANGES, CONSULTATIONS,
-                                       GENDER_CODES_V1, PATIENTS, PRESCRIPTIONS)
+from schemashift.sources.specs import (ADDRESS_CHANGES, ADDRESS_TYPES, CONSULTATIONS, GENDER_CODES_V1,
+                                       PATIENTS, PRESCRIPTIONS)
 from schemashift.sources.tables import read_table
 
 

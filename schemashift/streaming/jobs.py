@@ -17,7 +17,6 @@ from schemashift.plans import medical as M
 from schemashift.plans.copy_jobs import bucket_summary
 from schemashift.plans.patient_jobs import session_key
 from schemashift.session import new_run_dir
-from schemashift.sources import layout
 from schemashift.sources.specs import ADDRESS_CHANGES
 from schemashift.sources.tables import read_table
 from schemashift.streaming import feeds
