@@ -157,6 +157,7 @@ def _change(seq, op, pid, line1, line2, primary, aid=100, day=1):
 
 
 def test_sync_address_latest_acting_change_wins(spark):
+    # Addresses and changes made up for the test.
     patients = spark.createDataFrame(
         [(1, "old", "apt", "C0", "P0", dt.datetime(2020, 1, 1)), (2, "keep", None, None, None, dt.datetime(2020, 1, 1))],
         "id long, address_line1 string, address_line2 string, city string, postal_code string, updated_at timestamp_ntz")
@@ -192,6 +193,7 @@ def test_merge_upsert_delete_insert_update(spark):
 
 
 def test_encryption_round_trip_and_wrong_key(spark):
+    # Keys and national numbers made up for the test.
     key, wrong = bytes(range(32)), bytes(32)
     df = spark.createDataFrame([(1, "123"), (2, "123"), (3, None)], "id long, ssn string")
     enc = encrypt_column(df, "ssn", "ssn_encrypted", key).cache()
@@ -206,6 +208,7 @@ def test_encryption_round_trip_and_wrong_key(spark):
 
 
 def test_hmac_token_matches_standard_hmac(spark):
+    # A key made up for the test.
     key = b"index-key-for-test"
     df = spark.createDataFrame([("123",), ("é",), (None,)], "s string")
     got = [r[0] for r in df.select(hmac_sha256_hex(F.col("s"), key)).collect()]
