@@ -245,3 +245,17 @@ def test_latest_by_key_absorbs_copies(spark):
     feed = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (1, 3, "b"), (2, 1, "c")], "k long, seq long, v string")
     got = {r["k"]: r["v"] for r in changes.latest_by_key(feed, "k").collect()}
     assert got == {1: "a", 2: "c"}
+
+
+def test_results_ignore_input_partitioning(spark):
+    # Spellings made up for the test.
+    rows = [(i, n) for i, n in enumerate(["Dr Martin", "MARTIN Jean", "Dubois", "dr petit", "Zoé", "", None] * 30)]
+    base = spark.createDataFrame(rows, "id long, doctor_name string")
+    outs = []
+    for parts in (1, 5, 13):
+        cons = base.repartition(parts)
+        doctors = M.build_doctors(cons, dt.datetime(2026, 1, 1))
+        linked = M.link_doctors(cons, doctors)
+        outs.append((sorted(tuple(r) for r in doctors.select("id", "original_name").collect()),
+                     sorted(tuple(r) for r in linked.select("id", "doctor_id").collect())))
+    assert outs[0] == outs[1] == outs[2]
