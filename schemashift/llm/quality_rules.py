@@ -27,14 +27,9 @@ MAX_REPEATED_PERCENT = 30
 
 ALPHA, DELTA = 0.02, 0.05
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9)
-#: Rule values from the counts of a document.
-RULES = {
-    "symbols": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "duplicate_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-}
-
-
+#: Rules: what they count, in proportion to what.
+RULES = {"symbols": ("n_symbols", "word_chars"), "duplicate_lines": ("n_dup_lines", "n_lines"),
+         "repeated_words": ("n_repeat_words", "n_words")}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -84,6 +79,11 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                        ).select(*kept, "_counts.*", "_by_line.*", "n_symbols")
 
 
+def rule_value(rule: str) -> Column:
+    counted, total = RULES[rule]
+    return F.col(counted) / F.greatest(F.col(total), F.lit(1))
+
+
 def base_failed() -> Column:
     """Too few words, or too large a share of them in repeated windows."""
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -111,8 +111,8 @@ def certified_cutoffs(good: DataFrame, stratum: str, alpha: float = ALPHA, delta
 
     ``good`` has the counts of documents labelled as good. Documents above a cutoff are rejected.
     """
-    rejected = [F.count_if(value > cutoff).alias(f"{rule}_{i}")
-                for rule, value in RULES.items() for i, cutoff in enumerate(CUTOFFS)]
+    rejected = [F.count_if(rule_value(rule) > cutoff).alias(f"{rule}_{i}")
+                for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
     by_stratum = good.groupBy(stratum).agg(F.count("*").alias("n"), *rejected)
     strata = good.agg(F.count_distinct(F.coalesce(F.col(stratum).cast("string"), F.lit(""))).alias("strata"))
     tests = F.col("strata") * len(RULES)
@@ -138,7 +138,7 @@ def with_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", alp
     agreed = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = 1 and high = 1")
     measured = counted.where("not base_failed").select("doc_id", stratum, *COUNTS).distinct()
     cutoffs = written(certified_cutoffs(measured.join(agreed.select("doc_id"), "doc_id"), stratum, alpha, delta), "cutoffs")
-    over = [F.coalesce(value > F.col(f"_max_{rule}"), F.lit(False)) for rule, value in RULES.items()]
+    over = [F.coalesce(rule_value(rule) > F.col(f"_max_{rule}"), F.lit(False)) for rule in RULES]
     kept = ~F.col("base_failed")
     for rejected in over:
         kept &= ~rejected

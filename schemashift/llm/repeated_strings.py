@@ -72,15 +72,23 @@ def _suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
     keys = padded[:n].copy()
     for k in range(1, covered):
         keys = keys << 9 | padded[k:k + n]
+    order = np.argsort(keys)
+    keys = keys[order]
+    bits = n.bit_length()
     while True:
-        order = np.argsort(keys)
         ranks = np.empty(n, dtype=np.int64)
-        ranks[order] = np.cumsum(np.r_[0, keys[order[1:]] != keys[order[:-1]]])
+        ranks[order] = np.cumsum(np.r_[0, keys[1:] != keys[:-1]])
         if covered >= depth or ranks[order[-1]] == n - 1:
             return order
-        keys = ranks << 32
+        keys = ranks << bits
         keys[:-covered] |= ranks[covered:] + 1
         covered *= 2
+        if 3 * bits < 64:  # two ranks and a place fit one number, which sorts faster than places by their keys
+            keys = np.sort(keys << bits | np.arange(n))
+            order, keys = keys & ((1 << bits) - 1), keys >> bits
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
 
 
 def equal_prefixes(codes: np.ndarray, length: int = LENGTH) -> np.ndarray:

@@ -75,17 +75,20 @@ def _model(samples: DataFrame) -> DataFrame:
 def log_ratios(random: DataFrame, ordinary: DataFrame) -> DataFrame:
     """One row: for every character pair, the logarithm of how much likelier it is in random strings.
 
-    Half of the random model is uniform, for alphabets that the samples lack; both are smoothed, so
-    tables without samples give a model too.
+    Half of the random model is uniform, for alphabets that the samples lack. Pairs that ordinary strings
+    lack are judged by their second character alone. Tables without samples give a model too.
     """
     pairs = random.sparkSession.range(CHARACTERS * CHARACTERS).select(F.col("id").cast("int").alias("pair"))
     counted = (pairs.join(_model(random).withColumnRenamed("count", "r"), "pair", "left")
                .join(_model(ordinary).withColumnRenamed("count", "o"), "pair", "left").fillna(0, ["r", "o"])
-               .withColumn("first", F.floor(F.col("pair") / CHARACTERS)))
+               .select("pair", "r", "o", F.floor(F.col("pair") / CHARACTERS).alias("first"), (F.col("pair") % CHARACTERS).alias("second")))
     firsts = counted.groupBy("first").agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
-    likelihood = lambda n, total: (F.col(n) + 0.5) / (F.col(total) + 0.5 * CHARACTERS)
-    ratio = F.log((likelihood("r", "all_r") + 1 / 64) / 2 / likelihood("o", "all_o"))
-    return counted.join(firsts, "first").agg(F.transform(F.sort_array(F.collect_list(F.struct("pair", ratio.alias("ratio")))),
+    seconds = counted.groupBy("second").agg((F.sum("o") + 0.5).alias("alone"))
+    everything = seconds.agg(F.sum("alone").alias("all"))
+    random_one = ((F.col("r") + 0.5) / (F.col("all_r") + 0.5 * CHARACTERS) + 1 / 64) / 2
+    ordinary_one = (F.col("o") + 20 * F.col("alone") / F.col("all")) / (F.col("all_o") + 20)
+    ratio = F.log(random_one / ordinary_one)
+    return counted.join(firsts, "first").join(seconds, "second").crossJoin(everything).agg(F.transform(F.sort_array(F.collect_list(F.struct("pair", ratio.alias("ratio")))),
                                                          lambda p: p.ratio).alias("_ratios"))
 
 
