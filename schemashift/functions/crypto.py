@@ -4,20 +4,17 @@
   equal plaintexts give different ciphertexts and a wrong key fails to decrypt.
 * The equality token is HMAC-SHA-256 composed from ``sha2``: deterministic for
   one key, so equal values can be joined without decrypting anything.
-* Keys enter plans as literals; :func:`hide_key` adds their hex form to
-  ``spark.sql.redaction.string.regex`` so ``explain`` output shows them redacted.
-  Always alias encrypted columns, since an unaliased column name spells the key.
+* Keys are columns, never literals: plans and event logs spell literals out. The
+  operators in :mod:`schemashift.operators.protect` join them as one row.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REDACTION_CONF = "spark.sql.redaction.string.regex"
 _BLOCK = 64  # SHA-256 block size in bytes, for HMAC
 
 
@@ -29,32 +26,24 @@ def derive_key(secret: str | bytes) -> bytes:
     return hashlib.sha256(raw).digest()
 
 
-def hide_key(spark: SparkSession, key: bytes) -> None:
-    """Redact the key's hex form from plan strings of this session."""
-    pattern = f"(?i:{key.hex()})"
-    current = spark.conf.get(REDACTION_CONF, None)
-    if current and pattern in current:
-        return
-    combined = pattern if not current else f"{current}|{pattern}"
-    re.compile(combined)
-    spark.conf.set(REDACTION_CONF, combined)
-
-
-def encrypt(c: Column, key: bytes) -> Column:
+def encrypt(c: Column, key: Column) -> Column:
     """AES-GCM ciphertext of the UTF-8 bytes of a string column; NULL stays NULL."""
-    return F.aes_encrypt(F.encode(c, "UTF-8"), F.lit(key), F.lit("GCM"))
+    return F.aes_encrypt(F.encode(c, "UTF-8"), key, F.lit("GCM"))
 
 
-def decrypt(c: Column, key: bytes) -> Column:
+def decrypt(c: Column, key: Column) -> Column:
     """Plaintext string, or NULL when the key or the ciphertext is wrong."""
-    return F.try_aes_decrypt(c, F.lit(key), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(c, key, F.lit("GCM")).cast("string")
 
 
-def hmac_sha256_hex(c: Column, key: bytes) -> Column:
-    """HMAC-SHA-256 of the UTF-8 bytes of ``c`` under ``key``, as lowercase hex."""
+def hmac_pads(key: bytes) -> tuple[bytes, bytes]:
+    """The inner and outer key block of HMAC-SHA-256; as secret as the key itself."""
     k = hashlib.sha256(key).digest() if len(key) > _BLOCK else key
     k = k.ljust(_BLOCK, b"\x00")
-    inner_pad = bytes(b ^ 0x36 for b in k)
-    outer_pad = bytes(b ^ 0x5C for b in k)
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), F.encode(c, "UTF-8")), 256))
-    return F.sha2(F.concat(F.lit(outer_pad), inner), 256)
+    return bytes(b ^ 0x36 for b in k), bytes(b ^ 0x5C for b in k)
+
+
+def hmac_sha256_hex(c: Column, inner_pad: Column, outer_pad: Column) -> Column:
+    """HMAC-SHA-256 of the UTF-8 bytes of ``c`` under the key of the two blocks, as lowercase hex."""
+    inner = F.unhex(F.sha2(F.concat(inner_pad, F.encode(c, "UTF-8")), 256))
+    return F.sha2(F.concat(outer_pad, inner), 256)

@@ -23,7 +23,8 @@ from schemashift.functions.tokens import token_key_column
 from schemashift.operators.ids import assign_dense_ids
 from schemashift.session import checkpoint_root
 
-GRAM = 3
+#: Long enough that few texts share a piece by chance, so candidates stay close to true matches.
+GRAM = 8
 
 
 def spellings(df: DataFrame, col: str) -> DataFrame:
@@ -76,11 +77,11 @@ def _ntz_literal(value) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _substrings(c: Column, length: int) -> Column:
+def _substrings(c: Column, length: int | Column) -> Column:
     """All substrings of ``c`` with exactly ``length`` characters (may hold shorter
     strings when ``c`` is shorter; callers filter on length)."""
-    last = F.greatest(char_len(c) - F.lit(length - 1), F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(c, i, F.lit(length)))
+    last = F.greatest(char_len(c) - length + 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(c, i, length if isinstance(length, Column) else F.lit(length)))
 
 
 def substring_crosswalk(texts: DataFrame, labels: DataFrame, gram: int = GRAM) -> DataFrame:
@@ -93,7 +94,7 @@ def substring_crosswalk(texts: DataFrame, labels: DataFrame, gram: int = GRAM) -
       every ``gram``-character piece of it is; each label is indexed by its rarest
       piece (fewest texts contain it) and equi-joined to the texts' pieces, then
       confirmed with a literal ``contains``;
-    * a shorter label is equi-joined to the texts' substrings of its own length.
+    * a shorter label is equi-joined to the texts' shorter substrings.
 
     Candidate volume is the number of texts holding each label's rarest piece,
     not texts times labels.
@@ -112,12 +113,10 @@ def substring_crosswalk(texts: DataFrame, labels: DataFrame, gram: int = GRAM) -
                  .where(F.col("_t").contains(F.col("_s")))
                  .select("_t", "_id"))
 
-    hits = long_hits
-    for length in range(1, gram):
-        short = labels.where(char_len(F.col("_s")) == length).select(F.col("_s").alias("_piece"), "_id")
-        pieces = (texts.select("_t", F.explode(_substrings(t, length)).alias("_piece"))
-                  .where(char_len(F.col("_piece")) == length).distinct())
-        hits = hits.unionByName(pieces.join(short, "_piece").select("_t", "_id"))
+    short = labels.where(char_len(F.col("_s")) < gram).select(F.col("_s").alias("_piece"), "_id")
+    lengths = F.sequence(F.lit(1), F.lit(gram - 1))
+    pieces = texts.select("_t", F.explode(F.array_distinct(F.flatten(F.transform(lengths, lambda n: _substrings(t, n))))).alias("_piece"))
+    hits = long_hits.unionByName(pieces.join(short, "_piece").select("_t", "_id"))
     return hits.groupBy("_t").agg(F.min("_id").alias("_id"))
 
 
@@ -163,17 +162,20 @@ def resolve_entities(df: DataFrame, col: str, stopwords: Sequence[str]) -> DataF
     A spelling's key is its token set (:func:`schemashift.functions.tokens.token_key`).
     A key strictly contained in exactly one maximal key takes that key; in several,
     it keeps its own and is ambiguous.  Supersets are found by joining each key's
-    rarest token to the keys holding that token, then testing containment with
-    ``array_except``; no pair is formed between keys that share no rare token.
+    rarest pair of tokens (a single token, if it has one) to the keys holding it, then testing containment with
+    ``array_except``; no pair is formed between keys that share no rare pair.
     """
     names = df.select(F.col(col).alias("_name")).where(F.col("_name").isNotNull()).distinct()
     checkpoint_root(df.sparkSession)
     # Keys are computed once (the UDF would otherwise run again in every branch).
     keyed = names.withColumn("_key", token_key_column(F.col("_name"), stopwords)).checkpoint(eager=True)
     keys = keyed.select("_key").where(F.size("_key") > 0).distinct()
-    key_tokens = keys.select("_key", F.explode("_key").alias("_tok"))
-    tok_freq = key_tokens.groupBy("_tok").agg(F.count(F.lit(1)).alias("_f"))
-    rarest = (key_tokens.join(tok_freq, "_tok")
+    pairs = F.flatten(F.transform("_key", lambda a: F.transform(
+        F.filter("_key", lambda b: b > a), lambda b: F.concat_ws(" ", a, b))))
+    key_tokens = keys.select("_key", F.explode(F.concat("_key", pairs)).alias("_tok"))
+    own = key_tokens.where((F.size("_key") == 1) | F.col("_tok").contains(" "))
+    tok_freq = own.groupBy("_tok").agg(F.count(F.lit(1)).alias("_f"))
+    rarest = (own.join(tok_freq, "_tok")
               .groupBy("_key").agg(F.min_by("_tok", "_f").alias("_tok"))
               .select(F.col("_key").alias("_a"), "_tok"))
     holders = key_tokens.select(F.col("_key").alias("_b"), "_tok")

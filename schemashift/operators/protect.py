@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemashift.functions.crypto import decrypt, encrypt, hide_key, hmac_sha256_hex
+from schemashift.functions.crypto import decrypt, encrypt, hmac_pads, hmac_sha256_hex
+
+
+def _with_keys(df: DataFrame, **keys: bytes) -> DataFrame:
+    """``df`` with each key as a binary column, from a table of one row: plans and logs show its columns, not its values."""
+    row = df.sparkSession.createDataFrame([tuple(map(bytearray, keys.values()))], ", ".join(f"{name} binary" for name in keys))
+    return df.crossJoin(F.broadcast(row))
 
 
 def encrypt_column(df: DataFrame, src: str, dst: str, key: bytes) -> DataFrame:
     """Add ``dst`` = AES-GCM ciphertext of ``src`` where ``dst`` is NULL or absent.
 
     An existing ciphertext is kept, so a rerun changes nothing."""
-    hide_key(df.sparkSession, key)
-    fresh = encrypt(F.col(src), key)
+    fresh = encrypt(F.col(src), F.col("_key"))
     value = F.coalesce(F.col(dst), fresh) if dst in df.columns else fresh
-    return df.withColumn(dst, value.alias(dst))
+    return _with_keys(df, _key=key).withColumn(dst, value).drop("_key")
 
 
 def decrypt_column(df: DataFrame, src: str, dst: str, key: bytes) -> DataFrame:
     """Add ``dst`` = plaintext of ``src``; NULL on a wrong key, never an error."""
-    hide_key(df.sparkSession, key)
-    return df.withColumn(dst, decrypt(F.col(src), key).alias(dst))
+    return _with_keys(df, _key=key).withColumn(dst, decrypt(F.col(src), F.col("_key"))).drop("_key")
 
 
 def blind_index(df: DataFrame, src: str, dst: str, key: bytes) -> DataFrame:
     """Add ``dst`` = deterministic keyed token of ``src`` for equality lookups."""
-    hide_key(df.sparkSession, key)
-    return df.withColumn(dst, hmac_sha256_hex(F.col(src), key).alias(dst))
+    inner, outer = hmac_pads(key)
+    keyed = _with_keys(df, _inner=inner, _outer=outer)
+    return keyed.withColumn(dst, hmac_sha256_hex(F.col(src), F.col("_inner"), F.col("_outer"))).drop("_inner", "_outer")
 
 
 def shared_token_pairs(df: DataFrame, key: str, token: str, other: str = "match_id") -> DataFrame:

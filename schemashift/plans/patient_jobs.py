@@ -9,6 +9,7 @@ code or stored with the data.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,16 @@ from schemashift.plans import medical as M
 from schemashift.session import new_run_dir
 from schemashift.sources.tables import read_table
 
-KEY_CONF = "spark.schemashift.ssn.key"
-INDEX_KEY_CONF = "spark.schemashift.ssn.indexKey"
+KEY_CONF = "spark.schemashift.ssn.keyFile"
+INDEX_KEY_CONF = "spark.schemashift.ssn.indexKeyFile"
 
 
 def session_key(spark: SparkSession, conf: str = KEY_CONF) -> bytes:
-    """The caller's key from the session (``spark.schemashift.ssn.key``), else a
-    fresh random key for this run."""
-    secret = spark.conf.get(conf, None)
-    return derive_key(secret) if secret else os.urandom(32)
+    """A key from the file that a session setting names, else a random one for this run.
+
+    The setting holds a path: Spark writes settings to its event log."""
+    path = spark.conf.get(conf, None)
+    return derive_key(Path(path).read_text().strip()) if path else os.urandom(32)
 
 
 def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,17 @@ import datetime as dt
 import hashlib
 import hmac
 import random
+import subprocess
+import sys
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from schemashift.functions.crypto import hmac_sha256_hex
+from schemashift.functions.crypto import hmac_pads
 from schemashift.functions.tokens import make_token_key
 from schemashift.operators import changes, entities, ids, quality
-from schemashift.operators.protect import decrypt_column, encrypt_column
+from schemashift.operators.protect import blind_index, decrypt_column, encrypt_column
 from schemashift.plans import medical as M
 from schemashift.sources import conform as C
 from schemashift.sources import layout
@@ -211,7 +214,7 @@ def test_hmac_token_matches_standard_hmac(spark):
     # A key made up for the test.
     key = b"index-key-for-test"
     df = spark.createDataFrame([("123",), ("é",), (None,)], "s string")
-    got = [r[0] for r in df.select(hmac_sha256_hex(F.col("s"), key)).collect()]
+    got = [r[0] for r in blind_index(df, "s", "t", key).select("t").collect()]
     want = [hmac.new(key, v.encode(), hashlib.sha256).hexdigest() for v in ("123", "é")] + [None]
     assert got == want
 
@@ -259,3 +262,28 @@ def test_results_ignore_input_partitioning(spark):
         outs.append((sorted(tuple(r) for r in doctors.select("id", "original_name").collect()),
                      sorted(tuple(r) for r in linked.select("id", "doctor_id").collect())))
     assert outs[0] == outs[1] == outs[2]
+
+
+def test_keys_stay_out_of_plans_and_event_logs(tmp_path):
+    # A session of its own, as the event log is set when a session starts; the key is made up for the test.
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from schemashift.functions.crypto import hmac_pads
+from schemashift.operators.protect import blind_index, decrypt_column, encrypt_column
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.eventLog.enabled", "true")
+         .config("spark.eventLog.compress", "false").config("spark.eventLog.dir", sys.argv[1]).getOrCreate())
+key = b"0123456789-made-up-for-the-test."
+df = spark.range(3).selectExpr("cast(id as string) ssn")
+out = blind_index(decrypt_column(encrypt_column(df, "ssn", "enc", key), "enc", "back", key), "ssn", "token", key)
+assert all(r["back"] == r["ssn"] for r in out.collect())
+print(out._jdf.queryExecution().toString())
+spark.stop()
+"""
+    done = subprocess.run([sys.executable, "-c", script, str(tmp_path)], capture_output=True, text=True,
+                          cwd=Path(__file__).parents[1], check=True)
+    seen = (done.stdout + "".join(p.read_text() for p in tmp_path.rglob("*") if p.is_file())).lower()
+    key = b"0123456789-made-up-for-the-test."
+    assert "aes_encrypt" in seen or "aesencrypt" in seen
+    for secret in (key, *hmac_pads(key)):
+        assert secret.hex() not in seen and secret.decode("latin-1").lower() not in seen
