@@ -56,22 +56,23 @@ def merge_upsert(base: DataFrame, feed: DataFrame, key: str, image: Mapping[str,
     """Upsert the latest change per key into ``base`` (base column -> feed column).
 
     A delete removes the row; an insert or update makes it equal to the image.
-    Rows without a change stay, with ``last_seq`` NULL.  Base and latest changes
-    both hold one row per key, so the full outer join is one-to-one.
+    Rows without a change stay, with ``last_seq`` NULL.  The latest changes, one row
+    per key, are left-joined to the base, so a small feed is broadcast and the base
+    stays where it is; changes to unknown keys are added.
     """
     win = latest_by_key(feed, key, order, [order, op, *dict.fromkeys(image.values())])
     win = win.select(F.col(key).alias("_k"), F.col(order).alias("_seq"), F.col(op).alias("_op"),
                      *[F.col(c).alias(f"_n_{c}") for c in dict.fromkeys(image.values())])
     b = base.select(F.col(key).alias("_bk"), *[F.col(c).alias(f"_b_{c}") for c in image])
-    joined = b.join(win, b["_bk"] == win["_k"], "full_outer")
+    joined = b.join(win, b["_bk"] == win["_k"], "left")
     changed = F.col("_seq").isNotNull()
-    kept = joined.where(~(changed & (F.col("_op") == delete)))
-    return kept.select(
-        F.coalesce(F.col("_k"), F.col("_bk")).alias(key),
-        *[F.when(changed, F.col(f"_n_{src}")).otherwise(F.col(f"_b_{dst}")).alias(dst)
-          for dst, src in image.items()],
-        F.when(changed, F.col("_seq")).alias(last_seq),
-    )
+    kept = joined.where(~(changed & (F.col("_op") == delete))).select(
+        F.col("_bk").alias(key),
+        *[F.when(changed, F.col(f"_n_{src}")).otherwise(F.col(f"_b_{dst}")).alias(dst) for dst, src in image.items()],
+        F.col("_seq").alias(last_seq))
+    added = win.join(b.select("_bk"), win["_k"] == F.col("_bk"), "left_anti").where(F.col("_op") != delete)
+    return kept.unionByName(added.select(F.col("_k").alias(key), *[F.col(f"_n_{src}").alias(dst) for dst, src in image.items()],
+                                         F.col("_seq").alias(last_seq)))
 
 
 def enrich_from_dimension(feed: DataFrame, dim: DataFrame, fk: str, dim_key: str, label: Column,

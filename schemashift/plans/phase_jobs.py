@@ -129,7 +129,7 @@ def rollback_expand(spark: SparkSession, folder: str) -> DataFrame:
     for spec in (PATIENTS, CONSULTATIONS, M.PRESCRIPTIONS):
         given = read_table(spark, folder, spec.name).dropDuplicates(["id"])
         back = v1.read(spark, spec.name)
-        n = back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        n = back.agg(F.count_distinct("id").cast("bigint").alias("row_count"))  # exported copies count once
         diff = quality.compare_by_key(given, back.dropDuplicates(["id"]), "id", spec.names[1:])
         out.append(n.crossJoin(diff).select(F.lit(spec.name).alias("table_name"), "row_count", "missing",
                                             "extra", "changed"))

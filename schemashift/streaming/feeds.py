@@ -7,9 +7,6 @@
   redelivery and retries do not matter.
 * :func:`enriched_append_stream` drops redelivered seqs with streaming
   deduplication, joins a fixed dimension and appends each batch once.
-* :func:`layout_copy_stream` copies rows into the yearly layout under
-  ``bucket=*/batch=N`` folders with dynamic partition overwrite, so a retried
-  batch replaces only its own files.
 """
 
 from __future__ import annotations
@@ -49,45 +46,6 @@ def latest_state_stream(stream: DataFrame, key: str, cols: Sequence[str], sink:
     return _run(writer, checkpoint, available_now)
 
 
-def read_latest(spark: SparkSession, sink: str, key: str, order: str = "seq") -> DataFrame:
-    """The latest row per key over every batch folder of a state sink."""
-    rows = spark.read.parquet(sink).drop("batch_id")
-    return latest_by_key(rows, key, order)
-
-
-def enriched_append_stream(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], dedup: Sequence[str],
-                           sink: str, checkpoint: str, available_now: bool = True):
-    """Deduplicate on ``dedup`` across batches (state), transform, append."""
-    out = transform(stream.dropDuplicates(list(dedup)))
-    writer = out.writeStream.outputMode("append").foreachBatch(write_batch_folder(sink))
-    return _run(writer, checkpoint, available_now)
-
-
-def layout_copy_stream(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], dedup: Sequence[str],
-                       path: str, quarantine: str, checkpoint: str, date_col: str,
-                       available_now: bool = True,
-                       transform_batch: Callable[[DataFrame], DataFrame] | None = None):
-    """Copy a stream into the yearly layout, each distinct ``dedup`` key once.
-
-    ``transform`` runs in the streaming plan; ``transform_batch`` runs on each
-    micro-batch (for joins with tables fixed for the run)."""
-    rows = transform(stream.dropDuplicates(list(dedup)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if transform_batch is not None:
-            batch = transform_batch(batch)
-        tagged = batch.withColumn("bucket", layout.route_expr(F.col(date_col), layout.YEARLY))
-        routed = tagged.where(F.col("bucket").isNotNull()).withColumn("batch", F.lit(batch_id))
-        (routed.repartitionByRange("bucket", date_col).sortWithinPartitions("bucket", date_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch").parquet(path))
-        tagged.where(F.col("bucket").isNull()).drop("bucket").write.mode("overwrite") \
-            .parquet(f"{quarantine}/batch_id={batch_id}")
-
-    writer = rows.writeStream.outputMode("append").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
-
-
 def per_batch_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                      available_now: bool = True):
     """Run ``handle(batch, batch_id)`` for every micro-batch (it must be idempotent)."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from schemashift.operators import changes
 from schemashift.plans import medical as M
-from schemashift.plans.copy_jobs import bucket_summary
+from schemashift.plans.copy_jobs import bucket_summary, linked_consultations, read_copy, write_copy
 from schemashift.plans.patient_jobs import session_key
 from schemashift.session import new_run_dir
 from schemashift.sources.specs import ADDRESS_CHANGES
@@ -120,27 +120,21 @@ def stream_sync_doctor_name(spark: SparkSession, folder: str, run: str | None =
 
 def stream_partitioned_copy(spark: SparkSession, folder: str, run: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consultations copied progressively into the yearly layout as a stream,
-    linked with a crosswalk fixed for the run; summarised per bucket."""
+    """Consultations staged as they arrive, then linked and copied into the yearly layout.
+
+    A new spelling shifts the ids of the doctor dimension, so linking waits until a run has
+    staged its files: then all staged rows are linked by one dimension, in an
+    ordinary batch step, and the copy equals the batch job's over the same rows."""
     run = run or new_run_dir(spark, "stream_partitioned_copy")
-    doctors = _fixed_doctors(spark, folder, run)
-    xpath = f"{run}/doctor_crosswalk"
-    if not _exists(spark, xpath):
-        M.doctor_crosswalk(read_table(spark, folder, "consultations"), doctors).write.parquet(xpath)
-    xwalk = spark.read.parquet(xpath)
     stream = stream_table(spark, folder, "consultations", max_files_per_trigger=max_files_per_trigger)
-    path, quarantine = f"{run}/{M.COPY}", f"{run}/quarantine/{M.COPY}"
-
-    def link(df: DataFrame) -> DataFrame:
-        return M.entities.apply_crosswalk(df, "doctor_name", xwalk, "doctor_id").select(*M.COPY_COLUMNS)
-
-    feeds.layout_copy_stream(stream, lambda df: df, ["id"], path, quarantine, f"{run}/_checkpoints/copy",
-                             "consultation_date", transform_batch=link)
-    copy = _read_or_empty(spark, path, "bucket string").drop("batch")
-    if "id" not in copy.columns:
-        copy = spark.createDataFrame([], M.copy_schema()).withColumn("bucket", F.lit(None).cast("string"))
-    rejects = _read_or_empty(spark, quarantine, M.copy_schema().simpleString()[7:-1].replace(":", " "))
-    return bucket_summary(spark, copy, rejects.drop("batch_id"))
+    staged = f"{run}/staged"
+
+    feeds.per_batch_stream(stream, feeds.write_batch_folder(staged), f"{run}/_checkpoints/staged")
+    rows = (spark.read.schema(stream.schema).parquet(staged).drop("batch_id") if _exists(spark, staged)
+            else spark.createDataFrame([], stream.schema))
+    out = new_run_dir(spark, "stream_partitioned_copy_linked")
+    path = write_copy(spark, linked_consultations(spark, rows, out), out)
+    return bucket_summary(spark, read_copy(spark, path), spark.read.parquet(f"{out}/quarantine/{M.COPY}"))
 
 
 def stream_sync_drift(spark: SparkSession, folder: str, run: str | None = None,

@@ -107,3 +107,16 @@ def test_stream_doctor_names_once_per_seq(spark, sf001):
     got = stream_jobs.stream_sync_doctor_name(spark, sf001)
     assert got.count() == got.select("seq").distinct().count()
     assert _rows(got.collect()) == _rows(doctor_jobs.sync_doctor_name(spark, sf001).collect())
+
+
+def test_streamed_copy_links_names_that_arrive_later(spark, data_dir, tmp_path):
+    from schemashift.plans import copy_jobs
+    from schemashift.streaming import jobs as stream_jobs
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/consultations.parquet")
+    late = rows.doctor_name.contains("Martin")
+    folder, run = str(tmp_path / "in"), str(tmp_path / "run")
+    rows.where(~late | late.isNull()).write.parquet(f"{folder}/consultations.parquet")
+    stream_jobs.stream_partitioned_copy(spark, folder, run=run)
+    rows.where(late).write.mode("append").parquet(f"{folder}/consultations.parquet")
+    got = stream_jobs.stream_partitioned_copy(spark, folder, run=run).collect()
+    assert sorted(map(str, got)) == sorted(map(str, copy_jobs.partitioned_copy(spark, folder).collect()))
