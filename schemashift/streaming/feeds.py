@@ -3,10 +3,8 @@
 * :func:`latest_state_stream` keeps, per key, the change with the highest seq in
   the state store (a streaming aggregate in update mode) and writes the changed
   keys of each micro-batch to ``<sink>/batch_id=N``.  Readers take the highest
-  seq per key over all batch folders (:func:`read_latest`), so arrival order,
+  seq per key over all batch folders, so arrival order,
   redelivery and retries do not matter.
-* :func:`enriched_append_stream` drops redelivered seqs with streaming
-  deduplication, joins a fixed dimension and appends each batch once.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemashift.operators.changes import latest_by_key
-from schemashift.sources import layout
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
