@@ -3,7 +3,7 @@ the new tables, propagated back to the old columns, and erasure requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schemashift.operators import changes, ids
@@ -11,6 +11,7 @@ from schemashift.plans import medical as M
 from schemashift.plans.check_jobs import _address_state
 from schemashift.plans.copy_jobs import new_consultations
 from schemashift.session import new_run_dir
+from schemashift.sources.conform import collapse_copies
 from schemashift.sources.tables import read_table
 
 
@@ -98,3 +99,22 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     addresses.join(gone, "patient_id", "left_anti").write.parquet(f"{run}/addresses")
     result.where(F.col("outcome") == "blocked").write.parquet(f"{run}/blocked_requests")
     return result
+
+
+def address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's address changes in order of application, redeliveries counted, late clocks and winners marked.
+
+    ``address_latest`` marks the last change of an address, ``winner`` the one that sets a known patient's
+    old address columns.  Both are found by aggregation, so only the running order needs a window."""
+    feed = read_table(spark, folder, "address_changes")
+    once = collapse_copies(feed.select("seq", "patient_id", "address_id", "op", "changed_at", "is_primary"), "seq", "deliveries")
+    patients = read_table(spark, folder, "patients").select(F.col("id").alias("patient_id"))
+    latest = feed.groupBy("address_id").agg(F.max("seq").alias("seq")).select("seq", F.lit(True).alias("_latest"))
+    winners = (feed.where(M.acting_address_change()).groupBy("patient_id").agg(F.max("seq").alias("seq"))
+               .join(patients, "patient_id", "left_semi").select("seq", F.lit(True).alias("_winner")))
+    order = Window.partitionBy("patient_id").orderBy("seq")
+    earlier = F.max("changed_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (once.join(latest, "seq", "left").join(winners, "seq", "left").select(
+        "patient_id", F.row_number().over(order).cast("bigint").alias("position"), "seq", "address_id", "op", "changed_at",
+        F.col("deliveries").cast("bigint").alias("deliveries"), F.coalesce(earlier > F.col("changed_at"), F.lit(False)).alias("late"),
+        F.coalesce("_latest", F.lit(False)).alias("address_latest"), F.coalesce("_winner", F.lit(False)).alias("winner")))

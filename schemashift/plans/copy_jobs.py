@@ -192,3 +192,42 @@ def append_with_ids(spark: SparkSession, folder: str) -> DataFrame:
     assigned = spark.read.parquet(f"{run}/new_ids")
     cons.unionByName(assigned.select(*CONSULTATIONS.names)).write.parquet(f"{run}/consultations")
     return assigned.select("seq", "id", "patient_id")
+
+
+def repoint_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Prescriptions (copies once) with the date of their consultation, the second half of the yearly copy's key.
+
+    Written by ``status``: 'ok' rows are the new prescriptions table; 'quarantined' ones belong to a
+    consultation that the copy lacks, 'orphan' ones to none."""
+    run = new_run_dir(spark, "repoint_prescriptions")
+    once = read_table(spark, folder, "prescriptions").dropDuplicates(["id"])
+    dates = (read_table(spark, folder, "consultations").select(F.col("id").alias("_cid"), "consultation_date")
+             .dropDuplicates(["_cid"]))
+    held = layout.route_expr(F.col("consultation_date"), layout.YEARLY).isNotNull()
+    status = F.when(F.col("_cid").isNull(), "orphan").when(held, "ok").otherwise("quarantined")
+    pointed = once.join(dates, F.col("consultation_id") == F.col("_cid"), "left").withColumn("status", status).drop("_cid")
+    pointed.write.partitionBy("status").parquet(f"{run}/prescriptions")
+    return spark.read.schema(pointed.schema).parquet(f"{run}/prescriptions").select("id", "consultation_id", "consultation_date", "status")
+
+
+def extend_partitions(spark: SparkSession, folder: str, first: int = 2020, last: int = 2026) -> DataFrame:
+    """Extend the yearly layout to ``first``..``last`` and summarise each bucket.
+
+    New years take their rows out of the open-ended range and out of quarantine. Only these two are read and
+    written anew; the years that the layout has stay as stored."""
+    run, path = build_copy(spark, folder, "extend_partitions")
+    bounds = layout.yearly_bounds(first, last)
+    stored = read_copy(spark, path)
+    open_range = layout.YEARLY[-1].label
+    waiting = spark.read.parquet(f"{run}/quarantine/{M.COPY}").select(*M.COPY_COLUMNS)
+    moving = stored.where(F.col("bucket") == open_range).select(*M.COPY_COLUMNS).unionByName(waiting)
+    new_path, quarantine = f"{run}/{M.COPY}_extended", f"{run}/quarantine_extended/{M.COPY}"
+    layout.write_ranges(moving, new_path, "consultation_date", bounds).write.parquet(quarantine)
+    stats = (F.count(F.lit(1)).alias("row_count"), F.min("consultation_date").alias("min_date"), F.max("consultation_date").alias("max_date"))
+    kept = stored.where(F.col("bucket") != open_range).groupBy("bucket").agg(*stats).withColumn("added", F.lit(0).cast("bigint"))
+    moved = read_copy(spark, new_path).groupBy("bucket").agg(*stats).withColumn(
+        "added", F.when(F.col("bucket") == open_range, 0).otherwise(F.col("row_count")))
+    rejected = spark.read.parquet(quarantine).agg(*stats).select(F.lit(layout.REJECTED).alias("bucket"), "*", F.lit(0).cast("bigint").alias("added"))
+    labels = spark.createDataFrame([(b.label,) for b in bounds] + [(layout.REJECTED,)], "bucket string")
+    return (labels.join(kept.unionByName(moved).unionByName(rejected), "bucket", "left").fillna(0, ["row_count", "added"])
+            .select("bucket", "row_count", "added", "min_date", "max_date"))

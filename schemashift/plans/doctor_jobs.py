@@ -71,6 +71,19 @@ def resolve_doctors(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/doctor_entities")
 
 
+def doctor_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings and consultations (copies once) per resolved practitioner.
+
+    Consultations whose name is NULL or names nobody share one row with a NULL key.  Consultations are
+    counted per spelling first, so a very common name is one row when entities are joined."""
+    entities = resolve_doctors(spark, folder)
+    once = read_table(spark, folder, "consultations").select("id", "doctor_name").dropDuplicates(["id"])
+    by_name = once.groupBy("doctor_name").agg(F.count(F.lit(1)).alias("n"))
+    return (by_name.join(entities, "doctor_name", "left").groupBy("entity_key")
+            .agg(F.count("doctor_name").alias("spelling_count"), F.sum("n").alias("consultation_count"),
+                 F.coalesce(F.bool_or("ambiguous"), F.lit(False)).alias("ambiguous")))
+
+
 def doctor_directory(spark: SparkSession, folder: str) -> DataFrame:
     """The doctor dimension ordered by last name, first name, id."""
     doctors = build_doctors(spark, folder)

@@ -4,6 +4,8 @@ they break.  Accepted rows keep every value unchanged."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,3 +122,31 @@ def typed_load_consultation_changes(spark: SparkSession, folder: str) -> DataFra
                                       read_table(spark, folder, "patients"), spark.read.parquet(path))
     done = _write_split(spark, df, run, "consultation_changes", "seq", extra=("copies",))
     return done.select("seq", "copies", "status", "reason")
+
+
+def initial_load(spark: SparkSession, folder: str, quarantine: bool = True) -> DataFrame:
+    """Load the three initial tables so that every declared rule holds at once; rows per table and outcome.
+
+    A reference counts only if the row it names was accepted itself, so the tables are loaded parents
+    first.  Without ``quarantine`` any reject fails the run before a table is written."""
+    run = new_run_dir(spark, "initial_load")
+    patients = conform_patients(read_table(spark, folder, "patients").dropDuplicates(["id"]))
+    steps = (("patients", None), ("consultations", conform_consultations), ("prescriptions", conform_prescriptions))
+
+    def load(finish) -> dict[str, DataFrame]:
+        done = {}
+        parent = None
+        for table, conform in steps:
+            rows = conform(read_table(spark, folder, table), parent) if conform else patients
+            done[table] = finish(rows, table)
+            parent = done[table].where(F.col("status") == "ok")
+        return done
+
+    if not quarantine:
+        for table, rows in load(lambda rows, table: rows).items():
+            if not rows.where(F.col("status") == "rejected").isEmpty():
+                raise M.RejectsFound(f"the load of {table} found rejects and quarantine is off")
+    loaded = load(lambda rows, table: _write_split(spark, rows, run, table, "id", extra=("copies",)))
+    return reduce(DataFrame.unionByName, (
+        rows.groupBy(F.coalesce("reason", F.lit("ok")).alias("outcome")).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(table).alias("table_name"), "outcome", "row_count") for table, rows in loaded.items()))

@@ -71,21 +71,27 @@ class CheckFailed(RuntimeError):
 
 @dataclass
 class Version:
-    """A schema version: a folder of tables plus references to unchanged ones."""
+    """A schema version: a folder of tables plus references to unchanged ones, and the views its readers use."""
     name: str
     folder: str
     paths: dict[str, str] = field(default_factory=dict)
     layouts: dict[str, T.StructType] = field(default_factory=dict)
+    views: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table in self.layouts:
             return layout.read_layout(spark, self.paths[table], self.layouts[table])
-        if table == "prescriptions" and self.paths[table].endswith("prescriptions.parquet"):
-            return spark.read.schema(PRESCRIPTIONS.struct()).parquet(self.paths[table])
         return spark.read.parquet(self.paths[table])
 
-    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        return {t: self.read(spark, t) for t in self.paths}
+    def read_view(self, spark: SparkSession, view: str) -> DataFrame:
+        """The rows of a view that this version has."""
+        if view not in self.views:
+            raise KeyError(f"version {self.name} has no view {view}")
+        return VIEWS[view](self, spark)
+
+    def objects(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Tables and views by name."""
+        return {t: self.read(spark, t) for t in self.paths} | {v: self.read_view(spark, v) for v in self.views}
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
         path = f"{self.folder}/{table}"
@@ -100,8 +106,8 @@ class Version:
                 self.layouts[t] = other.layouts[t]
 
     def write_manifest(self, spark: SparkSession) -> None:
-        rows = [(t, p) for t, p in sorted(self.paths.items())]
-        spark.createDataFrame(rows, "table_name string, path string").coalesce(1) \
+        rows = [(t, "table", p) for t, p in sorted(self.paths.items())] + [(v, "view", None) for v in self.views]
+        spark.createDataFrame(rows, "object string, kind string, path string").coalesce(1) \
             .write.mode("errorifexists").json(f"{self.folder}/_manifest")
 
     def row_counts(self, spark: SparkSession) -> DataFrame:
@@ -297,7 +303,8 @@ def expand(spark: SparkSession, inputs: Inputs, key: bytes, as_of=None, quaranti
     v2.write(addresses, "addresses")
     addr_rejects.write.mode("errorifexists").parquet(f"{qdir}/addresses")
     v2.write(gender_ref(spark), "gender_ref")
-    v2.paths["prescriptions"] = f"{inputs.folder.rstrip('/')}/prescriptions.parquet"
+    v2.write(inputs["prescriptions"], "prescriptions")
+    v2.views = ("patients_v1_view", "patients_v2_view", "consultations_v2_view")
     v2.write_manifest(spark)
     return v2
 
@@ -326,7 +333,7 @@ def require_not_null(df: DataFrame, col: str, what: str) -> None:
 
 
 def contract(spark: SparkSession, v2: Version, run_dir: str | None = None) -> Version:
-    """V2 -> V3: drop the old forms, promote the wide gender, add the legacy view.
+    """V2 -> V3: drop the old forms and the views over them, promote the wide gender, add the legacy view.
 
     The caller gates this on the expand checks (see :func:`gate_contract`)."""
     run = run_dir or new_run_dir(spark, "contract")
@@ -336,6 +343,7 @@ def contract(spark: SparkSession, v2: Version, run_dir: str | None = None) -> Ve
     v3.write(pat3, "patients")
     v3.write(contract_consultations(v2.read(spark, "consultations")), "consultations")
     v3.refer(v2, "prescriptions", "addresses", "doctors", "gender_ref", COPY)
+    v3.views = ("consultations_legacy",)
     for t in ("patients", "consultations"):
         quality.profile(v3.read(spark, t)).write.mode("errorifexists").parquet(f"{v3.folder}/_stats/{t}")
     v3.write_manifest(spark)
@@ -371,7 +379,7 @@ def restore_doctor_name(cons_v3: DataFrame, doctors: DataFrame) -> DataFrame:
 
 
 def rollback_contract(spark: SparkSession, v3: Version, run_dir: str | None = None) -> Version:
-    """V3 -> V2 shape.  Original spellings, NB and U codes are not recovered."""
+    """V3 -> V2 shape with its views for old readers.  Original spellings, NB and U codes are not recovered."""
     run = run_dir or new_run_dir(spark, "rollback-contract")
     back = Version("v2r", f"{run}/v2_restored")
     pat = restore_gender(restore_addresses(v3.read(spark, "patients"), v3.read(spark, "addresses")))
@@ -379,6 +387,7 @@ def rollback_contract(spark: SparkSession, v3: Version, run_dir: str | None = No
     cons = restore_doctor_name(v3.read(spark, "consultations"), v3.read(spark, "doctors"))
     back.write(cons.select(*CONSULTATION_V2_COLUMNS), "consultations")
     back.refer(v3, "prescriptions", "addresses", "doctors", "gender_ref", COPY)
+    back.views = ("patients_v1_view", "consultations_v2_view")
     back.write_manifest(spark)
     return back
 
@@ -409,6 +418,15 @@ def consultations_legacy(version: Version, spark: SparkSession) -> DataFrame:
     return version.read(spark, COPY).drop("bucket")
 
 
+#: Views by name: what each reads from a version.
+VIEWS = {
+    "patients_v1_view": lambda v, spark: patients_v1_view(v.read(spark, "patients"), v.read(spark, "addresses")),
+    "patients_v2_view": lambda v, spark: patients_v2_view(v.read(spark, "patients")),
+    "consultations_v2_view": lambda v, spark: consultations_v2_view(v.read(spark, "consultations"), v.read(spark, "doctors")),
+    "consultations_legacy": consultations_legacy,
+}
+
+
 # ----------------------------------------------------------------------------------------------
 # Checks
 # ----------------------------------------------------------------------------------------------
@@ -474,7 +492,7 @@ def expand_suite(spark: SparkSession, v2: Version, key: bytes, doctors_lo: int =
     d = doctors.agg(F.count(F.lit(1)).alias("doctors"), F.count_if(F.col("last_name").isNull()).alias("null_last"),
                     (F.count(F.lit(1)) - F.count_distinct("rpps_number")).alias("rpps_dups"))
     c = cons.agg(F.count(F.lit(1)).alias("cons_rows"), F.count_if(F.col("doctor_id").isNotNull()).alias("linked"))
-    g = gender_ref(spark).agg(F.count(F.lit(1)).alias("codes"))
+    g = v2.read(spark, "gender_ref").agg(F.count(F.lit(1)).alias("codes"))
     p = patients.agg(F.count_if(F.col("gender_new").isNull()).alias("gender_null"),
                      F.count_if(F.col("gender_new").isNotNull()
                                 & ~F.col("gender_new").isin(*GENDER_CODES_V2)).alias("gender_bad"),
@@ -505,7 +523,7 @@ def expand_suite(spark: SparkSession, v2: Version, key: bytes, doctors_lo: int =
         _check("E", "copy_nonempty", "error", col("copy_rows"), col("copy_rows") > 0),
         _check("E", "copy_equal", "warning", col("copy_rows"), col("copy_rows") == col("cons_rows")),
         _check("E", "copy_years", "error", col("copy_years"), col("copy_years") >= 1),
-        _check("E", "copy_key_unique", "warning", col("copy_dup_keys"), col("copy_dup_keys") == 0),
+        _check("E", "copy_key_unique", "error", col("copy_dup_keys"), col("copy_dup_keys") == 0),
     ]
     return one.select(F.explode(F.array(*checks)).alias("_r")).select("_r.*")
 
@@ -520,7 +538,7 @@ def contract_suite(spark: SparkSession, v3: Version) -> DataFrame:
     gnew_gone = int("gender_new" not in pc)
     g_present = int("gender" in pc)
     dn_gone = int("doctor_name" not in cc)
-    legacy = int(COPY in v3.paths)
+    legacy = int("consultations_legacy" in v3.views)
     p = patients.agg(F.count_if(F.col("gender").isNull()).alias("gender_null"), F.count(F.lit(1)).alias("np"))
     c = cons.agg(F.count_if(F.col("doctor_id").isNotNull()).alias("linked"), F.count(F.lit(1)).alias("nc"))
     d = doctors.agg(F.count(F.lit(1)).alias("nd"))

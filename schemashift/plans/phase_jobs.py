@@ -3,6 +3,8 @@ the compatibility views over an expanded version, and schema reports."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,15 @@ from schemashift.operators import quality
 from schemashift.plans import medical as M
 from schemashift.plans.patient_jobs import session_key
 from schemashift.session import new_run_dir
+from schemashift.sources import layout
 from schemashift.sources.specs import CONSULTATIONS, PATIENTS
 from schemashift.sources.tables import read_table
 
 
-def run_expand(spark: SparkSession, folder: str, job: str, quarantine: bool = True):
+def run_expand(spark: SparkSession, folder: str, job: str, as_of=None, quarantine: bool = True):
     run = new_run_dir(spark, job)
     key = session_key(spark)
-    v2 = M.expand(spark, M.load_inputs(spark, folder), key, quarantine=quarantine, run_dir=run)
+    v2 = M.expand(spark, M.load_inputs(spark, folder), key, as_of=as_of, quarantine=quarantine, run_dir=run)
     return run, key, v2
 
 
@@ -29,9 +32,12 @@ def run_contract(spark: SparkSession, folder: str, job: str):
     return run, key, v2, v3
 
 
-def expand_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate V1 to V2 into a new version folder; one row count per table."""
-    _, _, v2 = run_expand(spark, folder, "expand_migration")
+def expand_migration(spark: SparkSession, folder: str, as_of=None, quarantine: bool = True) -> DataFrame:
+    """Migrate V1 to V2 into a new version folder; one row count per table.
+
+    ``as_of`` is the doctors' creation time (by default the latest in the data). Without
+    ``quarantine`` a row that cannot be migrated fails the run before anything is written."""
+    _, _, v2 = run_expand(spark, folder, "expand_migration", as_of, quarantine)
     return v2.row_counts(spark)
 
 
@@ -102,11 +108,8 @@ CONTRACTED_EXPECTED = (
 def check_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Tables and columns each version must have, and those it must have dropped."""
     _, _, v2, v3 = run_contract(spark, folder, "check_schema")
-    t2 = v2.tables(spark)
-    t3 = v3.tables(spark)
-    t3["consultations_legacy"] = M.consultations_legacy(v3, spark)
-    return quality.schema_rows(spark, "expanded", t2, EXPANDED_EXPECTED).unionByName(
-        quality.schema_rows(spark, "contracted", t3, CONTRACTED_EXPECTED))
+    return quality.schema_rows(spark, "expanded", v2.objects(spark), EXPANDED_EXPECTED).unionByName(
+        quality.schema_rows(spark, "contracted", v3.objects(spark), CONTRACTED_EXPECTED))
 
 
 def final_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,3 +170,92 @@ def contract_consultations(spark: SparkSession, folder: str) -> DataFrame:
     out = M.contract_consultations(v2.read(spark, "consultations"))
     out.write.parquet(f"{run}/v3/consultations")
     return spark.read.parquet(f"{run}/v3/consultations")
+
+
+def migration_rehearsal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every phase and its rollback in turn; the rows behind each table and view of the four versions."""
+    run, _, v2, v3 = run_contract(spark, folder, "migration_rehearsal")
+    restored = M.rollback_contract(spark, v3, run_dir=run)
+    initial = M.rollback_expand(spark, restored, run_dir=run)
+    counts = []
+    for label, version in (("expanded", v2), ("contracted", v3), ("restored", restored), ("initial", initial)):
+        for name, rows in version.objects(spark).items():
+            kind = "view" if name in version.views else "table"
+            counts.append(rows.agg(F.count(F.lit(1)).alias("row_count"))
+                          .select(F.lit(label).alias("version"), F.lit(name).alias("object"), F.lit(kind).alias("kind"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+DROPPED_COLUMNS = (("patients", (*M.ADDRESS_FIELDS, "gender")), ("consultations", ("doctor_name",)))
+
+
+def contract_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """For each column the contract phase drops, how many values its rollback keeps, loses or changes.
+
+    Lost and changed values are archived with their table, id and column; the counts are taken from the archive."""
+    run, _, v2, v3 = run_contract(spark, folder, "contract_losses")
+    back = M.rollback_contract(spark, v3, run_dir=run)
+    out = []
+    for table, columns in DROPPED_COLUMNS:
+        before = v2.read(spark, table)
+        after = back.read(spark, table).select(F.col("id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in columns))
+        values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old"), F.col(f"_{c}").alias("new"))
+                                     for c in columns)))
+        compared = before.join(after, F.col("id") == F.col("_id"), "left").select("id", values.alias("v")).select("id", "v.*")
+        archive = f"{run}/archive/{table}"
+        (compared.where(~F.col("old").eqNullSafe(F.col("new")))
+         .select(F.lit(table).alias("table_name"), "id", "column_name", F.col("old").alias("old_value"),
+                 F.col("new").isNull().alias("lost")).write.parquet(archive))
+        found = spark.read.parquet(archive).groupBy("column_name").agg(
+            F.count_if("lost").alias("lost"), F.count_if(~F.col("lost")).alias("changed"))
+        names = spark.createDataFrame([(c,) for c in columns], "column_name string")
+        total = before.agg(F.count(F.lit(1)).alias("total"))
+        counted = names.join(found, "column_name", "left").fillna(0).crossJoin(total)
+        out.append(counted.select(F.lit(table).alias("table_name"), "column_name", "total",
+                                  (F.col("total") - F.col("lost") - F.col("changed")).alias("kept"), "lost", "changed"))
+    return out[0].unionByName(out[1])
+
+
+def erase_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything held on patients who asked for erasure, removed from every table, feed and quarantine.
+
+    Rows are removed by patient, and prescriptions and changes also by the consultations that go.
+    Each table is written anew without them; the rows removed and left are counted."""
+    run, _, v2 = run_expand(spark, folder, "erase_patient_records")
+    kept = f"{run}/erased"
+    subjects = read_table(spark, folder, "erasure_requests").select(F.col("patient_id").alias("_gone")).distinct()
+    gone = v2.read(spark, "consultations").join(subjects, F.col("patient_id") == F.col("_gone"), "left_semi").select(F.col("id").alias("_gone"))
+    gone.write.parquet(f"{run}/erased_consultations")
+    gone = spark.read.parquet(f"{run}/erased_consultations")
+
+    def without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+        return rows.join(ids, F.col(column) == F.col("_gone"), "left_anti")
+
+    feed = read_table(spark, folder, "consultation_changes")
+    addresses = read_table(spark, folder, "address_changes")
+    tables = {
+        "patients": (v2.read(spark, "patients"), [("id", subjects)]),
+        "addresses": (v2.read(spark, "addresses"), [("patient_id", subjects)]),
+        "consultations": (v2.read(spark, "consultations"), [("patient_id", subjects)]),
+        M.COPY: (v2.read(spark, M.COPY), [("patient_id", subjects)]),
+        "prescriptions": (v2.read(spark, "prescriptions"), [("consultation_id", gone)]),
+        "address_changes": (addresses, [("patient_id", subjects)]),
+        "consultation_changes": (feed, [("patient_id", subjects), ("id", gone)]),
+        "quarantine/addresses": (spark.read.parquet(f"{run}/quarantine/addresses"), [("id", subjects)]),
+        f"quarantine/{M.COPY}": (spark.read.parquet(f"{run}/quarantine/{M.COPY}"), [("patient_id", subjects)]),
+    }
+    counts = []
+    for name, (rows, keys) in tables.items():
+        left = rows
+        for column, ids in keys:
+            left = without(left, column, ids)
+        if name == M.COPY:
+            layout.write_ranges(left.drop("bucket"), f"{kept}/{name}", "consultation_date")
+            left = layout.read_layout(spark, f"{kept}/{name}", M.copy_schema())
+        else:
+            left.write.parquet(f"{kept}/{name}")
+            left = spark.read.schema(left.schema).parquet(f"{kept}/{name}")
+        if not name.startswith("quarantine/"):
+            counts.append(rows.agg(F.count(F.lit(1)).alias("n")).crossJoin(left.agg(F.count(F.lit(1)).alias("remaining_rows")))
+                          .select(F.lit(name).alias("table_name"), (F.col("n") - F.col("remaining_rows")).alias("removed_rows"), "remaining_rows"))
+    return reduce(DataFrame.unionByName, counts)

@@ -207,8 +207,8 @@ GENDER_CODES_V1 = ("M", "F")
 ADDRESS_TYPES = ("HOME", "WORK", "BILLING")
 # The widened gender lookup: code, label, description.
 GENDER_REF_ROWS = (
-    ("M", "Masculin", None),
-    ("F", "Féminin", None),
-    ("NB", "Non-binaire", None),
-    ("U", "Non renseigné", None),
+    ("M", "Masculin", "Masculin"),
+    ("F", "Féminin", "Féminin"),
+    ("NB", "Non-binaire", "Non-binaire"),
+    ("U", "Non renseigné", "Non renseigné / Inconnu"),
 )
