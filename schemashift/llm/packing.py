@@ -10,6 +10,7 @@ never texts or token ids.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,11 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemashift.llm.pieces import WORD_LEVEL, Memory, load_tokenizer, piece_tokens, special_tokens, splitter
+from schemashift.llm.pieces import WORD_LEVEL, Memory, load_tokenizer, printable, special_tokens, splitter
 from schemashift.llm.tables import written
 
 #: Words whose ids a worker remembers until it forgets those not met again.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
+#: Characters below this one are never composed with their neighbours and have one lower-case form each.
+PLAIN_BELOW = "\u0130"
+SIGNS = string.punctuation
 #: Pieces packed together in one task.
 PARTITION_PIECES = 50_000
 ROUNDS = 3
@@ -34,16 +38,25 @@ class WordEncoder:
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = load_tokenizer(tokenizer_path)
+        self.tokenize = self.tokenizer.model.tokenize
         self.special, self.special_pattern = special_tokens(tokenizer_path)
         self.split = splitter(WORD_LEVEL)
         self.words = Memory(self.of_word, CACHE_WORDS)
 
     def of_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii():
-            ids = [t.id for piece in self.split(text.lower()) for t in piece_tokens(piece, self.tokenizer)]
-        else:
+        if not text.isascii() and max(text) >= PLAIN_BELOW:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif text.isalpha():
+            lower = text.lower()
+            if lower != text:
+                return self.words[lower.encode()]
+            ids = [t.id for t in self.tokenize(text if text.isascii() else printable(text))]
+        else:
+            letters = text.rstrip(SIGNS)
+            if letters != text and letters.isalpha():  # the signs after a word are one piece
+                return self.words[letters.encode()] + self.words[text[len(letters):].encode()]
+            ids = [t.id for piece in self.split(text.lower()) for t in self.tokenize(printable(piece))]
         return np.array(ids, dtype="<u4").tobytes()
 
     def of_text(self, text: str | None) -> bytes:

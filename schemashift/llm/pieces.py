@@ -56,9 +56,14 @@ def printable_bytes() -> dict[int, str]:
 _PRINTABLE = {b: c for b, c in printable_bytes().items()}
 
 
+def printable(piece: str) -> str:
+    """A piece as byte-level vocabularies write it."""
+    return piece.encode().decode("latin-1").translate(_PRINTABLE)
+
+
 def piece_tokens(piece: str, tokenizer) -> list:
     """The tokens of one piece by the byte-pair model of a tokenizer."""
-    return tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_PRINTABLE))
+    return tokenizer.model.tokenize(printable(piece))
 
 
 @lru_cache(maxsize=None)

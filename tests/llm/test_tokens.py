@@ -70,3 +70,12 @@ def test_bound_is_below_every_packing():
             lengths = rng.integers(1, capacity + 1, rng.integers(1, 60))
             assert packing.fewest_sequences(lengths, capacity) <= packing.best_fit_decreasing(lengths, capacity)[2]
     assert packing.fewest_sequences(np.array([6, 6, 6]), 10) == 3
+
+
+def test_words_encode_as_within_whole_texts(tokenizers):
+    """Every character below U+0250 at the edges of words, with signs, capitals and contractions."""
+    encoder = packing.WordEncoder(f"{tokenizers}/word_bpe_49k.json")
+    for form in ("{0}a{0}", "a{0}'s", "{0}", "Ab{0}, {0}Ab", "ab.{0}"):
+        text = " ".join(form.format(chr(code)) for code in range(1, 0x250)) + " Naïve. ΌΣ é it's"
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.of_text(text), dtype="<u4").tolist() == want
