@@ -28,6 +28,19 @@ def decrypt_column(df: DataFrame, src: str, dst: str, key: bytes) -> DataFrame:
     return _with_keys(df, _key=key).withColumn(dst, decrypt(F.col(src), F.col("_key"))).drop("_key")
 
 
+def rotate_column(df: DataFrame, col: str, old: bytes, new: bytes, action: str = "action") -> DataFrame:
+    """Re-encrypt ``col`` under the new key, from its ciphertext alone.
+
+    ``action`` is 'rotated', 'already' (the new key reads it, as after a stopped run), 'none' (NULL) or
+    'failed' (neither key reads it).  Only rotated values change; they get a fresh random part each time
+    they are computed, so write the result before using it twice."""
+    keyed = _with_keys(df, _old=old, _new=new).withColumn("_plain", decrypt(F.col(col), F.col("_old")))
+    outcome = (F.when(F.col(col).isNull(), "none").when(F.col("_plain").isNotNull(), "rotated")
+               .when(decrypt(F.col(col), F.col("_new")).isNotNull(), "already").otherwise("failed"))
+    value = F.when(F.col("_plain").isNotNull(), encrypt(F.col("_plain"), F.col("_new"))).otherwise(F.col(col))
+    return keyed.withColumn(action, outcome).withColumn(col, value).drop("_old", "_new", "_plain")
+
+
 def blind_index(df: DataFrame, src: str, dst: str, key: bytes) -> DataFrame:
     """Add ``dst`` = deterministic keyed token of ``src`` for equality lookups."""
     inner, outer = hmac_pads(key)

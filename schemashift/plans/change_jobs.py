@@ -36,14 +36,23 @@ def merge_consultation_changes(spark: SparkSession, folder: str) -> DataFrame:
     appended with fresh dense ids; names rewritten from the doctor key, rows
     with an unknown doctor or consultation quarantined."""
     run = new_run_dir(spark, "merge_consultation_changes")
+    _, merged = merged_consultations(spark, folder, run)
+    return merged.select("id", "patient_id", "doctor_id", "doctor_name", "consultation_date", "fee_amount", "last_seq")
+
+
+def merged_consultations(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Linked consultations before and after the change feed."""
     cons = read_table(spark, folder, "consultations")
-    feed = read_table(spark, folder, "consultation_changes")
     M.build_doctors(cons, M.default_as_of(cons)).select(*M.DOCTOR_COLUMNS).write.parquet(f"{run}/doctors")
     doctors = spark.read.parquet(f"{run}/doctors")
-    base = M.link_doctors(M.distinct_consultations(cons), doctors).select(*M.CONSULTATION_V2_COLUMNS)
-    base.write.parquet(f"{run}/base")
+    M.link_doctors(M.distinct_consultations(cons), doctors).select(*M.CONSULTATION_V2_COLUMNS).write.parquet(f"{run}/base")
     base = spark.read.parquet(f"{run}/base")
+    return base, apply_consultation_changes(base, read_table(spark, folder, "consultation_changes"), doctors, run)
+
 
+def apply_consultation_changes(base: DataFrame, feed: DataFrame, doctors: DataFrame, run: str) -> DataFrame:
+    """``base`` with the feed applied, written; ``last_seq`` is the change that wrote a row, if any."""
+    spark = base.sparkSession
     numbered = ids.append_with_ids(base, new_consultations(feed).drop("id"), ["seq"], "id")
     numbered.select("seq", F.col("id").alias("_new_id")).write.parquet(f"{run}/new_ids")
     new_ids = spark.read.parquet(f"{run}/new_ids")
@@ -60,15 +69,12 @@ def merge_consultation_changes(spark: SparkSession, folder: str) -> DataFrame:
     tagged.where(F.col("_reason").isNotNull()).write.parquet(f"{run}/quarantine/consultation_changes")
     good = tagged.where(F.col("_reason").isNull())
 
-    updates = good.where(F.col("op") == "U")
     image = {c: c for c in M.CONSULTATION_V2_COLUMNS if c != "id"}
-    merged = changes.merge_upsert(base, updates.withColumn("op", F.lit("U")), "id", image)
+    merged = changes.merge_upsert(base, good.where(F.col("op") == "U"), "id", image)
     inserts = good.where((F.col("op") == "I") & F.col("_new_id").isNotNull()).select(
         F.col("_new_id").alias("id"), *[F.col(c) for c in image], F.col("seq").alias("last_seq"))
-    out = merged.unionByName(inserts)
-    out.write.parquet(f"{run}/consultations")
-    return spark.read.parquet(f"{run}/consultations").select(
-        "id", "patient_id", "doctor_id", "doctor_name", "consultation_date", "fee_amount", "last_seq")
+    merged.unionByName(inserts).write.parquet(f"{run}/consultations")
+    return spark.read.parquet(f"{run}/consultations")
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:

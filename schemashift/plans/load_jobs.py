@@ -4,11 +4,13 @@ they break.  Accepted rows keep every value unchanged."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemashift.functions.text import ts
 from schemashift.plans import medical as M
 from schemashift.session import new_run_dir
 from schemashift.sources import conform as C
@@ -59,6 +61,15 @@ def typed_load_consultations(spark: SparkSession, folder: str) -> DataFrame:
     return done.select("id", "copies", "status", "reason")
 
 
+def load_consultation_exports(exports: Sequence[DataFrame], patients: DataFrame, as_of: str, run: str) -> DataFrame:
+    """Exports of different age loaded as one table; optional columns that one lacks take their declared defaults.
+
+    ``created_at`` defaults to ``as_of``, the time of loading."""
+    whole = reduce(DataFrame.unionByName, (C.with_absent_columns(e, CONSULTATIONS, {"created_at": ts(as_of)}) for e in exports))
+    done = _write_split(patients.sparkSession, conform_consultations(whole, patients), run, "consultations", "id", extra=("copies",))
+    return done.select("id", "fee_currency", "is_paid", "created_at", "status", "reason")
+
+
 def conform_prescriptions(pres: DataFrame, cons: DataFrame) -> DataFrame:
     once = C.collapse_copies(pres, "id")
     flagged = C.flag_reference(once, "consultation_id", cons, "id", "_has_cons")

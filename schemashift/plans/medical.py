@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from schemashift.functions.text import char_len, null_safe_differs
 from schemashift.operators import changes, entities, quality, reshape
-from schemashift.operators.protect import blind_index, decrypt_column, encrypt_column
+from schemashift.operators.protect import blind_index, decrypt_column, encrypt_column, rotate_column
 from schemashift.session import new_run_dir
 from schemashift.sources import layout
 from schemashift.sources.specs import (ADDRESS_TYPES, CONSULTATIONS, GENDER_CODES_V1, GENDER_REF_ROWS,
@@ -77,6 +78,7 @@ class Version:
     paths: dict[str, str] = field(default_factory=dict)
     layouts: dict[str, T.StructType] = field(default_factory=dict)
     views: tuple[str, ...] = ()
+    quarantine: str = ""
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table in self.layouts:
@@ -195,6 +197,10 @@ def decrypt_ssn(patients: DataFrame, key: bytes, out: str = "ssn_plain") -> Data
     return decrypt_column(patients, "ssn_encrypted", out, key)
 
 
+def rotate_ssn_key(patients: DataFrame, old: bytes, new: bytes) -> DataFrame:
+    return rotate_column(patients, "ssn_encrypted", old, new)
+
+
 def ssn_tokens(patients: DataFrame, index_key: bytes) -> DataFrame:
     return blind_index(patients, "ssn", "ssn_token", index_key)
 
@@ -277,7 +283,7 @@ def expand(spark: SparkSession, inputs: Inputs, key: bytes, as_of=None, quaranti
     Without ``quarantine``, any reject raises before anything is written."""
     run = run_dir or new_run_dir(spark, "expand")
     v2 = Version("v2", f"{run}/v2")
-    qdir = f"{run}/quarantine"
+    v2.quarantine = qdir = f"{run}/quarantine"
     cons = inputs["consultations"]
     patients = inputs["patients"]
     as_of = as_of or default_as_of(cons)
@@ -431,30 +437,36 @@ VIEWS = {
 # Checks
 # ----------------------------------------------------------------------------------------------
 
-def encryption_audit(patients: DataFrame, key: bytes) -> DataFrame:
-    dec = decrypt_ssn(patients, key, "_plain")
+ENCRYPTION_FAULTS = ("unencrypted", "equal_to_plaintext", "failed_round_trip")
+
+
+def _encryption_counts() -> list:
+    """Aggregates over patients with the decrypted number in ``_plain``."""
     has_ct = F.col("ssn_encrypted").isNotNull()
-    return dec.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("ssn").isNotNull()).alias("with_ssn"),
-        F.count_if(F.col("ssn").isNotNull() & ~has_ct).alias("unencrypted"),
-        F.count_if(has_ct & (F.col("ssn_encrypted") == F.encode(F.col("ssn"), "UTF-8"))).alias("equal_to_plaintext"),
-        F.count_if(has_ct & null_safe_differs(F.col("_plain"), F.col("ssn"))).alias("failed_round_trip"),
-    ).select(*[F.col(c).cast("bigint") for c in ("total", "with_ssn", "unencrypted", "equal_to_plaintext",
-                                                  "failed_round_trip")]) \
-        .withColumn("passed", (F.col("unencrypted") == 0) & (F.col("equal_to_plaintext") == 0)
-                    & (F.col("failed_round_trip") == 0))
+    return [F.count_if(F.col("ssn").isNotNull()).alias("with_ssn"),
+            F.count_if(F.col("ssn").isNotNull() & ~has_ct).alias("unencrypted"),
+            F.count_if(has_ct & (F.col("ssn_encrypted") == F.encode(F.col("ssn"), "UTF-8"))).alias("equal_to_plaintext"),
+            F.count_if(has_ct & null_safe_differs(F.col("_plain"), F.col("ssn"))).alias("failed_round_trip")]
+
+
+def encryption_audit(patients: DataFrame, key: bytes) -> DataFrame:
+    counts = decrypt_ssn(patients, key, "_plain").agg(F.count(F.lit(1)).alias("total"), *_encryption_counts())
+    return counts.withColumn("passed", sum(F.col(c) for c in ENCRYPTION_FAULTS) == 0)
+
+
+def drifting_rows(spark: SparkSession, v2: Version, address_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Patients whose addresses drift, and consultations whose doctor name has no key."""
+    state = merge_addresses(v2.read(spark, "addresses"), address_feed)
+    patients = address_drift(sync_address(v2.read(spark, "patients"), address_feed), state)
+    return patients, v2.read(spark, "consultations").where(F.col("doctor_name").isNotNull() & F.col("doctor_id").isNull())
 
 
 def drift(spark: SparkSession, v2: Version, address_feed: DataFrame) -> DataFrame:
     """(evolution, drift_rows, passed): rows whose old and new forms disagree."""
     patients = v2.read(spark, "patients")
-    state = merge_addresses(v2.read(spark, "addresses"), address_feed)
-    synced = sync_address(patients, address_feed)
-    a = address_drift(synced, state).agg(F.count(F.lit(1)).alias("n")).select(F.lit("A").alias("evolution"), "n")
-    b = v2.read(spark, "consultations").agg(
-        F.count_if(F.col("doctor_name").isNotNull() & F.col("doctor_id").isNull()).alias("n")) \
-        .select(F.lit("B").alias("evolution"), "n")
+    addresses, names = drifting_rows(spark, v2, address_feed)
+    a = addresses.agg(F.count(F.lit(1)).alias("n")).select(F.lit("A").alias("evolution"), "n")
+    b = names.agg(F.count(F.lit(1)).alias("n")).select(F.lit("B").alias("evolution"), "n")
     cd = patients.agg(
         F.count_if(F.col("gender_new").isNull() | (F.col("gender").isin(*GENDER_CODES_V1)
                                                   & (F.col("gender_new") != F.col("gender")))).alias("c"),
@@ -476,54 +488,62 @@ def _check(suite, name, severity, observed, passed):
                     observed.cast("bigint").alias("observed"), passed.alias("passed"))
 
 
-def expand_suite(spark: SparkSession, v2: Version, key: bytes, doctors_lo: int = 3, doctors_hi: int = 10) -> DataFrame:
-    """Suites A-E over an expanded version: one aggregate per table, then rows."""
-    addresses = v2.read(spark, "addresses")
-    patients = v2.read(spark, "patients")
-    cons = v2.read(spark, "consultations")
-    doctors = v2.read(spark, "doctors")
-    copy = v2.read(spark, COPY)
-    a = addresses.agg(
-        F.count(F.lit(1)).alias("addresses"),
-        F.count_if(~F.coalesce(F.col("address_type").isin(*ADDRESS_TYPES), F.lit(True))).alias("bad_types"))
-    per_patient = quality.one_flagged_per_parent(addresses, "patient_id", "is_primary")
-    prim = per_patient.agg(F.count_if(F.col("status") != "ok").alias("bad_primary"))
-    v1 = patients_v1_view(patients, addresses).agg(F.count(F.lit(1)).alias("v1_rows"))
-    d = doctors.agg(F.count(F.lit(1)).alias("doctors"), F.count_if(F.col("last_name").isNull()).alias("null_last"),
-                    (F.count(F.lit(1)) - F.count_distinct("rpps_number")).alias("rpps_dups"))
-    c = cons.agg(F.count(F.lit(1)).alias("cons_rows"), F.count_if(F.col("doctor_id").isNotNull()).alias("linked"))
-    g = v2.read(spark, "gender_ref").agg(F.count(F.lit(1)).alias("codes"))
-    p = patients.agg(F.count_if(F.col("gender_new").isNull()).alias("gender_null"),
-                     F.count_if(F.col("gender_new").isNotNull()
-                                & ~F.col("gender_new").isin(*GENDER_CODES_V2)).alias("gender_bad"),
-                     F.count_if(F.col("ssn_encrypted").isNotNull()).alias("encrypted"),
-                     F.count_if(F.col("ssn").isNotNull()).alias("plaintext"))
-    audit = encryption_audit(patients, key).select(F.col("passed").alias("audit_passed"))
-    cp = copy.agg(F.count(F.lit(1)).alias("copy_rows"), F.count_distinct(F.year("consultation_date")).alias("copy_years"),
-                  (F.count(F.lit(1)) - F.count_distinct("id", "consultation_date")).alias("copy_dup_keys"))
-    one = a.crossJoin(prim).crossJoin(v1).crossJoin(d).crossJoin(c).crossJoin(g).crossJoin(p) \
-        .crossJoin(audit).crossJoin(cp)
-    col = F.col
+def expand_suite(spark: SparkSession, v2: Version, key: bytes, address_feed: DataFrame, doctors_lo: int = 3,
+                 doctors_hi: int | None = None) -> DataFrame:
+    """Suites A-E over an expanded version, from one aggregate per table and view.
+
+    The doctor dimension has one row per spelling, so ``doctors_hi`` is by default the number of
+    spellings.  Address types are a warning, as the feed may bring types that are not declared."""
+    col, rows = F.col, F.count(F.lit(1))
+    bad_type = F.count_if(~col("address_type").isin(*ADDRESS_TYPES))
+    per_patient = v2.read(spark, "addresses").groupBy("patient_id").agg(
+        rows.alias("n"), F.count_if("is_primary").alias("primaries"), bad_type.alias("bad"))
+    wide = col("gender_new")
+    aggregates = [
+        per_patient.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("addresses"), F.count_if(col("primaries") != 1).alias("bad_primary"),
+                        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_types")),
+        address_feed.agg(bad_type.alias("bad_feed_types")),
+        v2.read_view(spark, "patients_v1_view").agg(rows.alias("v1_rows")),
+        v2.read(spark, "doctors").agg(rows.alias("doctors"), F.count_if(col("last_name").isNull()).alias("null_last"),
+                                      (rows - F.count_distinct("rpps_number")).alias("rpps_dups")),
+        v2.read(spark, "consultations").agg(rows.alias("cons_rows"), F.count("doctor_id").alias("linked"),
+                                            F.count_distinct("doctor_name").alias("spellings")),
+        v2.read(spark, "gender_ref").agg(rows.alias("codes")),
+        decrypt_ssn(v2.read(spark, "patients"), key, "_plain").agg(
+            F.count_if(wide.isNull()).alias("gender_null"), F.count_if(~wide.isin(*GENDER_CODES_V2)).alias("gender_bad"),
+            F.count("ssn_encrypted").alias("encrypted"), *_encryption_counts()),
+        v2.read(spark, COPY).agg(rows.alias("copy_rows"), F.count_distinct(F.year("consultation_date")).alias("copy_years"),
+                                 (rows - F.count_distinct("id", "consultation_date")).alias("copy_dup_keys")),
+        spark.read.parquet(f"{v2.quarantine}/{COPY}").agg(F.count_distinct("id").alias("copy_rejects")),
+    ]
+    one = reduce(DataFrame.crossJoin, aggregates)  # of one row each
+
+    def some(suite, name, counted):
+        return _check(suite, name, "error", col(counted), col(counted) > 0)
+
+    def none(suite, name, faults, severity="error"):
+        return _check(suite, name, severity, faults, faults == 0)
+
+    most = col("spellings") if doctors_hi is None else F.lit(doctors_hi)
     checks = [
-        _check("A", "addresses_nonempty", "error", col("addresses"), col("addresses") > 0),
-        _check("A", "v1_view_nonempty", "error", col("v1_rows"), col("v1_rows") > 0),
-        _check("A", "primary_integrity", "warning", col("bad_primary"), col("bad_primary") == 0),
-        _check("A", "address_type_domain", "error", col("bad_types"), col("bad_types") == 0),
-        _check("B", "doctors_in_range", "warning", col("doctors"),
-               col("doctors").between(doctors_lo, doctors_hi)),
-        _check("B", "linked_some", "error", col("linked"), col("linked") > 0),
-        _check("B", "doctor_name_not_null", "error", col("null_last"), col("null_last") == 0),
-        _check("B", "rpps_unique", "error", col("rpps_dups"), col("rpps_dups") == 0),
-        _check("C", "gender_codes", "error", col("codes"), col("codes") == 4),
-        _check("C", "gender_new_not_null", "error", col("gender_null"), col("gender_null") == 0),
-        _check("C", "gender_new_domain", "error", col("gender_bad"), col("gender_bad") == 0),
-        _check("D", "encrypted_some", "error", col("encrypted"), col("encrypted") > 0),
-        _check("D", "plaintext_kept", "error", col("plaintext"), col("plaintext") > 0),
-        _check("D", "encryption_audit", "error", F.when(col("audit_passed"), 0).otherwise(1), col("audit_passed")),
-        _check("E", "copy_nonempty", "error", col("copy_rows"), col("copy_rows") > 0),
-        _check("E", "copy_equal", "warning", col("copy_rows"), col("copy_rows") == col("cons_rows")),
-        _check("E", "copy_years", "error", col("copy_years"), col("copy_years") >= 1),
-        _check("E", "copy_key_unique", "error", col("copy_dup_keys"), col("copy_dup_keys") == 0),
+        some("A", "addresses_nonempty", "addresses"),
+        some("A", "v1_view_nonempty", "v1_rows"),
+        none("A", "primary_integrity", col("bad_primary")),
+        none("A", "address_type_domain", col("bad_types") + col("bad_feed_types"), "warning"),
+        _check("B", "doctors_in_range", "error", col("doctors"), col("doctors").between(F.lit(doctors_lo), most)),
+        some("B", "linked_some", "linked"),
+        none("B", "doctor_name_not_null", col("null_last")),
+        none("B", "rpps_unique", col("rpps_dups")),
+        _check("C", "gender_codes", "error", col("codes"), col("codes") == len(GENDER_CODES_V2)),
+        none("C", "gender_new_not_null", col("gender_null")),
+        none("C", "gender_new_domain", col("gender_bad")),
+        some("D", "encrypted_some", "encrypted"),
+        some("D", "plaintext_kept", "with_ssn"),
+        none("D", "encryption_audit", sum(col(c) for c in ENCRYPTION_FAULTS)),
+        some("E", "copy_nonempty", "copy_rows"),
+        _check("E", "copy_equal", "error", col("copy_rows"), col("copy_rows") + col("copy_rejects") == col("cons_rows")),
+        some("E", "copy_years", "copy_years"),
+        none("E", "copy_key_unique", col("copy_dup_keys")),
     ]
     return one.select(F.explode(F.array(*checks)).alias("_r")).select("_r.*")
 
@@ -574,8 +594,10 @@ def enforce(results: DataFrame, what: str) -> None:
 
 
 def gate_contract(spark: SparkSession, v2: Version, key: bytes, address_feed: DataFrame, out_dir: str) -> None:
-    """Write the expand suite and drift results, then stop on an error-level failure."""
-    suite = expand_suite(spark, v2, key)
+    """Write the expand suite and drift results, and stop on an error-level failure.
+
+    If the phase may go on, the old values of drifting rows are archived, as their columns go."""
+    suite = expand_suite(spark, v2, key, address_feed)
     suite.write.mode("errorifexists").parquet(f"{out_dir}/expand_checks")
     suite = spark.read.parquet(f"{out_dir}/expand_checks")
     enforce(suite, "expand validation")
@@ -584,6 +606,10 @@ def gate_contract(spark: SparkSession, v2: Version, key: bytes, address_feed: Da
                                                   sev[F.col("evolution")].alias("severity"), "drift_rows", "passed")
     dr.write.mode("errorifexists").parquet(f"{out_dir}/drift_checks")
     enforce(spark.read.parquet(f"{out_dir}/drift_checks"), "sync drift")
+    addresses, names = drifting_rows(spark, v2, address_feed)
+    old = v2.read(spark, "patients").select("id", *ADDRESS_FIELDS)
+    old.join(addresses.select("id"), "id", "left_semi").write.mode("errorifexists").parquet(f"{out_dir}/drifting/patients")
+    names.select("id", "doctor_name").write.mode("errorifexists").parquet(f"{out_dir}/drifting/consultations")
 
 
 def rerun_backfills(spark: SparkSession, v2: Version, patients_v1: DataFrame, key: bytes,

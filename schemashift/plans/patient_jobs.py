@@ -115,6 +115,15 @@ def encrypted_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return shared_token_pairs(stored, "id", "ssn_token")
 
 
+def rotate_key(patients: DataFrame, old: bytes, new: bytes, run: str) -> DataFrame:
+    """Patients written with national numbers encrypted under ``new``; what was done to each, and which key reads it now."""
+    M.rotate_ssn_key(patients, old, new).write.parquet(f"{run}/patients_rotated")
+    stored = patients.sparkSession.read.parquet(f"{run}/patients_rotated")
+    read = M.decrypt_ssn(M.decrypt_ssn(stored, new, "_by_new"), old, "_by_old")
+    return read.select("id", "action", F.coalesce(F.col("_by_new") == F.col("ssn"), F.lit(False)).alias("new_key_ok"),
+                       F.coalesce(F.col("_by_old") == F.col("ssn"), F.lit(False)).alias("old_key_ok"))
+
+
 def check_encryption(spark: SparkSession, folder: str) -> DataFrame:
     """Audit: unencrypted rows, ciphertext equal to plaintext, failed round trips."""
     run = new_run_dir(spark, "check_encryption")

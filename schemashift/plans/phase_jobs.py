@@ -52,10 +52,10 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def check_counts(spark: SparkSession, folder: str, doctors_lo: int = 3, doctors_hi: int = 10) -> DataFrame:
-    """The row-count expectations of the migration tests, over the expanded tables."""
+def check_counts(spark: SparkSession, folder: str, doctors_lo: int = 3, doctors_hi: int | None = None) -> DataFrame:
+    """The row counts that a good expansion has; at most ``doctors_hi`` doctors, by default one per spelling."""
     _, key, v2 = run_expand(spark, folder, "check_counts")
-    suite = M.expand_suite(spark, v2, key, doctors_lo, doctors_hi)
+    suite = M.expand_suite(spark, v2, key, read_table(spark, folder, "address_changes"), doctors_lo, doctors_hi)
     wanted = ["addresses_nonempty", "v1_view_nonempty", "doctors_in_range", "linked_some", "gender_codes",
               "encrypted_some", "copy_equal", "copy_years"]
     order = F.create_map(*[x for i, n in enumerate(wanted) for x in (F.lit(n), F.lit(i))])
@@ -67,7 +67,7 @@ def validation_suite_expand(spark: SparkSession, folder: str) -> DataFrame:
     """Suites A-E over the expanded version; raises after writing the results
     when an error-level check failed."""
     run, key, v2 = run_expand(spark, folder, "validation_suite_expand")
-    M.expand_suite(spark, v2, key).write.parquet(f"{run}/checks/expand")
+    M.expand_suite(spark, v2, key, read_table(spark, folder, "address_changes")).write.parquet(f"{run}/checks/expand")
     res = spark.read.parquet(f"{run}/checks/expand")
     M.enforce(res, "expand validation")
     return res

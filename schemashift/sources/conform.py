@@ -8,12 +8,13 @@ rules need a join, which :func:`flag_reference` prepares as a boolean column.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemashift.functions.text import char_len
+from schemashift.sources.specs import TableSpec
 
 Rule = tuple[str, Column]
 
@@ -84,6 +85,16 @@ def flag_later_duplicates(df: DataFrame, col: str, order: str, eligible: Column,
     ).drop("_dup_val", "_dup_first")
 
 
+def with_absent_columns(df: DataFrame, spec: TableSpec, defaults: Mapping[str, Column] = {}) -> DataFrame:
+    """The declared columns of a table; those that ``df`` lacks take their default, or NULL without one.
+
+    ``defaults`` adds to the declared ones, for values known only at run time.  Columns that are there keep
+    their values, NULLs too."""
+    filled = {c: F.lit(v) for c, v in spec.defaults.items()} | dict(defaults)
+    types = {f.name: f.dataType for f in spec.struct()}
+    return df.select(*[F.col(c) if c in df.columns else filled.get(c, F.lit(None)).cast(types[c]).alias(c) for c in spec.names])
+
+
 def split_status(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with reason)."""
     return df.where(F.col("status") == "ok"), df.where(F.col("status") == "rejected")

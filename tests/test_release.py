@@ -2,12 +2,15 @@
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
-from schemashift.plans import change_jobs, copy_jobs, doctor_jobs, load_jobs, phase_jobs
+from schemashift.plans import change_jobs, copy_jobs, doctor_jobs, live_jobs, load_jobs, patient_jobs, phase_jobs
 from schemashift.plans import medical as M
 from schemashift.sources.specs import INPUTS
+from schemashift.sources.tables import read_table
 
 NOON = dt.datetime(2024, 5, 1, 12)
 COMMON = {"birth_date": dt.date(1980, 1, 1), "created_at": NOON, "updated_at": NOON, "changed_at": NOON, "requested_at": NOON,
@@ -117,3 +120,56 @@ def test_a_reject_stops_expansion_when_quarantine_is_off(spark, folder):
     path = folder(patients=PATIENTS, consultations=VISITS, prescriptions=DRUGS)
     with pytest.raises(M.RejectsFound):
         phase_jobs.expand_migration(spark, path, quarantine=False)
+
+
+def test_cutover_moves_consultations_between_partitions(spark, folder):
+    path = folder(patients=PATIENTS, consultations=VISITS, consultation_changes=[
+        {"seq": 1, "id": 10, "patient_id": 1, "op": "U", "consultation_date": dt.datetime(2025, 3, 1)}, {"seq": 2, "id": 11, "patient_id": 2, "op": "U"},
+        {"seq": 3, "id": 12, "patient_id": 3, "op": "U"}, {"seq": 4, "patient_id": 2}, {"seq": 5, "id": 99, "patient_id": 2, "op": "U"}])
+    found = {r[0]: tuple(r)[1:] for r in live_jobs.cutover_consultations(spark, path).collect()}
+    assert found.pop("2024") == (3, 1, 1, 1, 1) and found.pop("2025") == (1, 0, 0, 1, 0)
+    assert found.pop("rejected") == (1, 0, 0, 0, 1) and found.pop("future") == (1, 0, 0, 0, 0)
+    assert found == {year: (0,) * 5 for year in ("2021", "2022", "2023")}
+
+
+def test_live_migration_applies_accepted_changes_only(spark, folder):
+    path = folder(patients=PATIENTS, consultations=VISITS, prescriptions=DRUGS, address_changes=[
+        {"seq": 1, "patient_id": 2, "address_id": 5}, {"seq": 2, "patient_id": 77, "address_id": 6}, {"seq": 3, "patient_id": 1, "address_id": 7, "city": None}],
+        consultation_changes=[{"seq": 1, "patient_id": 2}, {"seq": 2, "id": 12, "patient_id": 3, "op": "U"}, {"seq": 3, "patient_id": 77}])
+    assert {r[0]: tuple(r)[1:] for r in live_jobs.live_migration(spark, path).collect()} == {
+        "patients": (3, 1), "addresses": (2, 1), "consultations": (6, 2), "consultations_partitioned": (5, 2), "prescriptions": (4, 0),
+        "doctors": (3, 0), "gender_ref": (4, 0)}
+
+
+def test_absent_columns_take_defaults_and_nulls_stay(spark, folder):
+    path = folder(patients=[PATIENTS[0]], consultations=[{"id": 1, "patient_id": 1}, {"id": 2, "patient_id": 1, "fee_currency": None}])
+    visits = read_table(spark, path, "consultations")
+    exports = [visits.where("id = 1").drop("fee_currency", "is_paid", "created_at"), visits.where("id = 2")]
+    loaded = load_jobs.load_consultation_exports(exports, read_table(spark, path, "patients"), "2026-04-01 00:00:00", f"{path}/run")
+    assert rows(loaded) == [(1, "EUR", False, dt.datetime(2026, 4, 1), "ok", None), (2, None, True, NOON, "rejected", "null:fee_currency")]
+
+
+def test_key_rotation_resumes_and_reports_unreadable_values(spark, tmp_path):
+    # Keys and numbers made up for the test.
+    old, new, other = (bytes([k]) * 32 for k in (1, 2, 3))
+    people = spark.createDataFrame([(1, "11"), (2, "22"), (3, "33"), (4, None)], "id long, ssn string")
+    parts = [M.encrypt_ssn(people.where(f"id = {i}"), key) for i, key in ((1, old), (2, new), (3, other), (4, old))]
+    reduce(DataFrame.unionByName, parts).write.parquet(f"{tmp_path}/people")
+    assert rows(patient_jobs.rotate_key(spark.read.parquet(f"{tmp_path}/people"), old, new, str(tmp_path))) == [
+        (1, "rotated", True, False), (2, "already", True, False), (3, "failed", False, False), (4, "none", False, False)]
+    again = M.rotate_ssn_key(spark.read.parquet(f"{tmp_path}/patients_rotated"), old, new)
+    assert again.where("action = 'rotated'").isEmpty()
+
+
+def test_expand_suite_fails_on_a_broken_table(spark, folder):
+    path = folder(patients=PATIENTS, consultations=VISITS, prescriptions=DRUGS, address_changes=[
+        {"seq": 1, "patient_id": 1, "address_id": 5, "address_type": "BOAT"}])
+    run, key, v2 = phase_jobs.run_expand(spark, path, "test")
+    feed = read_table(spark, path, "address_changes")
+    found = {r.check_name: (r.severity, r.observed, r.passed) for r in M.expand_suite(spark, v2, key, feed).collect()}
+    assert {name for name, (_, _, passed) in found.items() if not passed} == {"address_type_domain"}
+    assert found["address_type_domain"] == ("warning", 1, False) and found["copy_equal"] == ("error", 3, True)
+    v2.paths["gender_ref"] = f"{run}/short_ref"
+    M.gender_ref(spark).limit(3).write.parquet(v2.paths["gender_ref"])
+    with pytest.raises(M.CheckFailed, match="gender_codes"):
+        M.gate_contract(spark, v2, key, feed, f"{run}/checks")
