@@ -31,12 +31,14 @@ SIGN_COST, GAP_COST, REPEAT_COST = 0.5, 0.5, 0.5
 ALPHABET = np.zeros(256, dtype=np.int32)
 ALPHABET[97:123] = np.arange(1, 27)
 ALPHABET[224:256] = np.arange(27, 59)
+CODES = ALPHABET.tolist()
 SIZE = 59
 
-#: A word with a sign or separator between letters, or a letter three times in a row.
-DISGUISED = re.compile(r"[^\W\d_][\d@$!+._\-*~'`|/\\]+[^\W\d_]|[\d@$!+][^\W\d_]{2}|([^\W\d_])\1\1")
+LETTER, DOUBLED = re.compile(r"[^\W\d_]"), re.compile(r"([^\W\d_])\1")
+SIGN = re.compile(r"[\d@$!+._\-*~'`|/\\]")
 SPACED = re.compile(r"(?<!\S)(?:\w ){2,}\w(?!\S)")
 EDGES = " \t\n\r.,;:?!\"'()[]{}<>#*%&|=~`/\\-_"
+STARTS = EDGES.replace("!", "")
 
 #: Weights kept for the strongest features; and for how many standard errors a weight is lowered.
 FEATURES = 20_000
@@ -64,13 +66,20 @@ def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     return counts.reshape(SIZE, SIZE, SIZE)
 
 
+def disguised(word: str) -> bool:
+    """Whether a word mixes letters with signs, has only signs that stand for letters, or repeats a letter."""
+    if LETTER.search(word):
+        return bool(SIGN.search(word) or DOUBLED.search(word))
+    return bool(word) and STANDS_FOR.keys() >= set(word)
+
+
 class Restorer:
     """Finds the plain form of disguised words under character counts."""
 
     def __init__(self, counts: np.ndarray):
         pairs = counts.sum(axis=0) + 0.5
         by_pair = pairs / pairs.sum(axis=1, keepdims=True)
-        self.cost = -np.log((counts + 5 * by_pair) / (counts.sum(axis=2, keepdims=True) + 5)).astype(np.float32)
+        self.cost = (-np.log((counts + 5 * by_pair) / (counts.sum(axis=2, keepdims=True) + 5))).ravel().tolist()
 
     def _choices(self, word: str) -> list[list[tuple[str, float]]]:
         lattice = []
@@ -80,34 +89,41 @@ class Restorer:
                 lattice += [[(letter, SIGN_COST) for letter in STANDS_FOR[char]] + [("", 4 * GAP_COST)]] * min(n, 2)
             elif char in SEPARATORS or not char.isalpha():
                 lattice.append([("", GAP_COST)])
-            elif n < 3:
-                lattice.append([(char * n, 0.0)])
+            elif n == 1:
+                lattice.append([(char, 0.0)])
+            elif n == 2:
+                lattice.append([(char * 2, 0.0), (char, REPEAT_COST)])
             else:
                 lattice.append([(char, REPEAT_COST), (char * 2, REPEAT_COST)])
         return lattice
 
     def restore(self, word: str) -> str:
         """The likeliest plain form of a lower-case word."""
-        paths = {(0, 0): (0.0, "")}  # the best path to each pair of last letters
+        paths: dict = {(0, 0): (0.0, None)}  # the best path to each pair of last letters, as its last step and the path before
         for choices in [*self._choices(word), [(" ", 0.0)]]:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, out) in paths.items():
+            reached: dict = {}
+            for (a, b), (cost, path) in paths.items():
                 for letters, extra in choices:
                     x, y, total = a, b, cost + extra
                     for letter in letters:
                         code = ord(letter)
-                        z = int(ALPHABET[code]) if code < 256 else 0
-                        total += float(self.cost[x, y, z])
+                        z = CODES[code] if code < 256 else 0
+                        total += self.cost[(x * SIZE + y) * SIZE + z]
                         x, y = y, z
                     if (x, y) not in reached or total < reached[x, y][0]:
-                        reached[x, y] = (total, out + letters)
+                        reached[x, y] = (total, (letters, path))
             paths = reached
-        return min(paths.values())[1].strip()
+        _, path = min(paths.values(), key=lambda p: p[0])
+        plain = []
+        while path:
+            letters, path = path
+            plain.append(letters)
+        return "".join(reversed(plain)).strip()
 
     def features(self, word: str) -> tuple[str, ...]:
         """A word's plain form and its beginnings."""
-        word = word.strip(EDGES)
-        if DISGUISED.search(word) and len(word) <= 40:
+        word = word.rstrip(EDGES).lstrip(STARTS)
+        if disguised(word):
             word = self.restore(word)
         return (word, f"{word[:4]}-", f"{word[:5]}-") if len(word) > 3 else ()
 
