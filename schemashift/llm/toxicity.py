@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,8 @@ SIZE = 59
 
 LETTER, DOUBLED = re.compile(r"[^\W\d_]"), re.compile(r"([^\W\d_])\1")
 SIGN = re.compile(r"[\d@$!+._\-*~'`|/\\]")
-SPACED = re.compile(r"(?<!\S)(?:\w ){2,}\w(?!\S)")
+#: Three or more pieces of one or two characters with white space between them.
+SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s++\S{1,2}(?!\S)){2,}")
 EDGES = " \t\n\r.,;:?!\"'()[]{}<>#*%&|=~`/\\-_"
 STARTS = EDGES.replace("!", "")
 
@@ -87,6 +88,8 @@ class Restorer:
             char, n = match[1], len(match[0])
             if char in STANDS_FOR:
                 lattice += [[(letter, SIGN_COST) for letter in STANDS_FOR[char]] + [("", 4 * GAP_COST)]] * min(n, 2)
+            elif char == " ":  # a gap inside a word, or the end of one
+                lattice.append([("", GAP_COST), (" ", 0.0)])
             elif char in SEPARATORS or not char.isalpha():
                 lattice.append([("", GAP_COST)])
             elif n == 1:
@@ -98,7 +101,7 @@ class Restorer:
         return lattice
 
     def restore(self, word: str) -> str:
-        """The likeliest plain form of a lower-case word."""
+        """The likeliest plain form of a lower-case word, or of several pieces with spaces between them."""
         paths: dict = {(0, 0): (0.0, None)}  # the best path to each pair of last letters, as its last step and the path before
         for choices in [*self._choices(word), [(" ", 0.0)]]:
             reached: dict = {}
@@ -120,6 +123,10 @@ class Restorer:
             plain.append(letters)
         return "".join(reversed(plain)).strip()
 
+    def joined(self, run: str) -> list[str]:
+        """The words that short pieces with spaces between them make."""
+        return self.restore(run).split()
+
     def features(self, word: str) -> tuple[str, ...]:
         """A word's plain form and its beginnings."""
         word = word.rstrip(EDGES).lstrip(STARTS)
@@ -128,16 +135,19 @@ class Restorer:
         return (word, f"{word[:4]}-", f"{word[:5]}-") if len(word) > 3 else ()
 
 
-def words(text: str | None) -> set[str]:
-    """The distinct lower-case words of a text; letters with gaps between them make one."""
+def words(text: str | None, joined: Callable[[str], list[str]] = lambda run: [run.replace(" ", "")]) -> set[str]:
+    """The distinct lower-case words of a text, and those that runs of short pieces make.
+
+    ``joined`` gives the words of a run, whose pieces have one space between them; by default a run is one word.
+    """
     text = (text or "").lower()
-    return set(text.split()).union(m.replace(" ", "") for m in SPACED.findall(text))
+    return set(text.split()).union(*(joined(" ".join(run.split())) for run in SPACED.findall(text)))
 
 
 def _feature_counts(labelled: DataFrame, restorer) -> DataFrame:
     """``feature`` with the toxic and clean documents that have it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Memory(restorer.value.features, CACHE_WORDS)
+        known, runs = Memory(restorer.value.features, CACHE_WORDS), Memory(restorer.value.joined, CACHE_WORDS)
         counts = {0: Counter(), 1: Counter()}
 
         def passed_on() -> pd.DataFrame:
@@ -148,7 +158,7 @@ def _feature_counts(labelled: DataFrame, restorer) -> DataFrame:
 
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                counts[toxic].update(set().union(*map(known.__getitem__, words(text))))
+                counts[toxic].update(set().union(*map(known.__getitem__, words(text, runs.__getitem__))))
                 if len(counts[0]) + len(counts[1]) > COUNTED:
                     yield passed_on()
         yield passed_on()
@@ -204,8 +214,9 @@ def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str =
     def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weight = weights.value
         known = Memory(lambda word: max((weight.get(f, 0.0) for f in restorer.value.features(word)), default=0.0), CACHE_WORDS)
+        runs = Memory(restorer.value.joined, CACHE_WORDS)
         for batch in batches:
-            yield pd.Series([math.fsum(map(known.__getitem__, words(t))) for t in batch], dtype="float64")
+            yield pd.Series([math.fsum(map(known.__getitem__, words(t, runs.__getitem__))) for t in batch], dtype="float64")
 
     weighed = written(docs.drop("evidence", "score").withColumn("evidence", evidence(F.col(text))).drop(text), "evidence")
     slope, offset = _curve(weighed.select("doc_id", "evidence").join(learnt, "doc_id"))
