@@ -128,11 +128,13 @@ class Restorer:
         return self.restore(run).split()
 
     def features(self, word: str) -> tuple[str, ...]:
-        """A word's plain form and its beginnings."""
+        """A word's plain form and, if it has more than three letters, its beginnings."""
         word = word.rstrip(EDGES).lstrip(STARTS)
         if disguised(word):
             word = self.restore(word)
-        return (word, f"{word[:4]}-", f"{word[:5]}-") if len(word) > 3 else ()
+        if len(word) > 3:
+            return word, f"{word[:4]}-", f"{word[:5]}-"
+        return (word,) if word else ()
 
 
 def words(text: str | None, joined: Callable[[str], list[str]] = lambda run: [run.replace(" ", "")]) -> set[str]:
