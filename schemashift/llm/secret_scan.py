@@ -21,12 +21,13 @@ FORMS = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+LONG_STRING = r"[A-Za-z0-9+/_=-]{12,}"
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{8,}"
 #: A string with more digits is no sample of an ordinary identifier.
 MANY_DIGITS = r"[0-9].*[0-9].*[0-9].*[0-9]"
-#: How much likelier a reported string is as a random one (natural logarithm).
-LEAST_LOG_RATIO = 15.0
+#: How much likelier a reported string is as a random one (natural logarithm), and by how many standard
+#: deviations it exceeds what ordinary strings of its length reach.
+LEAST_LOG_RATIO, DEVIATIONS = 15.0, 6.0
 
 FIRST, LAST = 32, 126  # printable ASCII
 CHARACTERS = LAST - FIRST + 1
@@ -73,7 +74,9 @@ def _model(samples: DataFrame) -> DataFrame:
 
 
 def log_ratios(random: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """One row: for every character pair, the logarithm of how much likelier it is in random strings.
+    """One row: for every character pair, the logarithm of how much likelier it is in random strings (``_ratios``).
+
+    ``_mean`` and ``_deviation`` tell how these logarithms spread over the pairs of ordinary strings.
 
     Half of the random model is uniform, for alphabets that the samples lack. Pairs that ordinary strings
     lack are judged by their second character alone. Tables without samples give a model too.
@@ -82,14 +85,18 @@ def log_ratios(random: DataFrame, ordinary: DataFrame) -> DataFrame:
     counted = (pairs.join(_model(random).withColumnRenamed("count", "r"), "pair", "left")
                .join(_model(ordinary).withColumnRenamed("count", "o"), "pair", "left").fillna(0, ["r", "o"])
                .select("pair", "r", "o", F.floor(F.col("pair") / CHARACTERS).alias("first"), (F.col("pair") % CHARACTERS).alias("second")))
-    firsts = counted.groupBy("first").agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
+    firsts = counted.groupBy("first").agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"), F.sum(F.least("o", F.lit(1))).alias("distinct"))
     seconds = counted.groupBy("second").agg((F.sum("o") + 0.5).alias("alone"))
     everything = seconds.agg(F.sum("alone").alias("all"))
     random_one = ((F.col("r") + 0.5) / (F.col("all_r") + 0.5 * CHARACTERS) + 1 / 64) / 2
-    ordinary_one = (F.col("o") + 20 * F.col("alone") / F.col("all")) / (F.col("all_o") + 20)
+    # one occurrence of each pair doesn't count: it may come from a random string among the ordinary ones
+    ordinary_one = (F.greatest(F.col("o") - 1, F.lit(0)) + (20 + F.col("distinct")) * F.col("alone") / F.col("all")) / (F.col("all_o") + 20)
     ratio = F.log(random_one / ordinary_one)
-    return counted.join(firsts, "first").join(seconds, "second").crossJoin(everything).agg(F.transform(F.sort_array(F.collect_list(F.struct("pair", ratio.alias("ratio")))),
-                                                         lambda p: p.ratio).alias("_ratios"))
+    rated = counted.join(firsts, "first").join(seconds, "second").crossJoin(everything).select("pair", "o", ratio.alias("ratio"))
+    n = F.greatest(F.sum("o"), F.lit(1))
+    mean = F.sum(F.col("o") * F.col("ratio")) / n
+    return rated.agg(F.transform(F.sort_array(F.collect_list(F.struct("pair", "ratio"))), lambda p: p.ratio).alias("_ratios"), mean.alias("_mean"),
+                     F.sqrt(F.greatest(F.sum(F.col("o") * F.col("ratio") ** 2) / n - mean ** 2, F.lit(0.0))).alias("_deviation"))
 
 
 def with_secrets(docs: DataFrame, text: str = "text", carry: tuple[str, ...] | None = None) -> DataFrame:
@@ -101,8 +108,7 @@ def with_secrets(docs: DataFrame, text: str = "text", carry: tuple[str, ...] | N
     """
     value = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(*(_spans(value, i, *form) for i, form in enumerate(FORMS)))
-    long_ = F.filter(_spans(value, len(FORMS), "random", LONG_STRING, 0, 0),
-                     lambda s: s.value.rlike("[0-9]") & s.value.rlike("[A-Za-z]"))
+    long_ = F.filter(_spans(value, len(FORMS), "random", LONG_STRING, 0, 0), lambda s: s.value.rlike("[A-Za-z]"))  # others are numbers
     carried = [c for c in carry or docs.columns if c != "secrets"]
     found = written(docs.select(*carried, known.alias("_known"), long_.alias("_long")), "strings")
     random = found.select(F.explode("_known").alias("s")).select("s.value")
@@ -111,8 +117,11 @@ def with_secrets(docs: DataFrame, text: str = "text", carry: tuple[str, ...] | N
 
     def looks_random(span: Column) -> Column:
         apart = ~F.exists("_known", lambda k: (k.start < span.end) & (span.start < k.end))
-        total = F.aggregate(_pairs(span.value), F.lit(0.0), lambda seen, pair: seen + F.get("_ratios", pair))
-        return apart & (total >= LEAST_LOG_RATIO)
+        def random(pairs: Column) -> Column:
+            total = F.aggregate(pairs, F.lit(0.0), lambda seen, pair: seen + F.get("_ratios", pair))
+            usual = F.col("_mean") * F.size(pairs) + DEVIATIONS * F.col("_deviation") * F.sqrt(F.size(pairs))
+            return total >= F.greatest(F.lit(LEAST_LOG_RATIO), usual)
+        return apart & bind(_pairs(span.value), random)
 
     secrets = F.when(F.size("_long") == 0, F.col("_known")).otherwise(F.concat("_known", F.filter("_long", looks_random)))
     # one row of CHARACTERS * CHARACTERS numbers
