@@ -103,7 +103,8 @@ def with_secrets(docs: DataFrame, text: str = "text", carry: tuple[str, ...] | N
     """Adds ``secrets`` to the columns ``carry`` (all, unless given) of every document.
 
     ``secrets`` is an array of (start, kind_order, end, kind, value) in order of start, in code points, end exclusive.
-    Kind ``random`` is for strings that only the models find; they overlap no other span.
+    Kind ``random`` is for strings that only the models find; where one
+    holds a known form, the rest of it looks random too.
     A null or empty text has none.
     """
     value = F.coalesce(F.col(text), F.lit(""))
@@ -116,12 +117,19 @@ def with_secrets(docs: DataFrame, text: str = "text", carry: tuple[str, ...] | N
     ratios = written(log_ratios(random, ordinary.where(~F.col("value").rlike(MANY_DIGITS))), "ratios")
 
     def looks_random(span: Column) -> Column:
-        apart = ~F.exists("_known", lambda k: (k.start < span.end) & (span.start < k.end))
+        known = F.filter("_known", lambda k: (k.start < span.end) & (span.start < k.end))
+
+        def rest(near: Column) -> Column:
+            """The pairs that no known form touches."""
+            def apart(_: Column, i: Column) -> Column:
+                return ~F.exists(near, lambda k: (k.start < span.start + i + 2) & (span.start + i < k.end))
+            return F.when(F.size(near) == 0, _pairs(span.value)).otherwise(F.filter(_pairs(span.value), apart))
+
         def random(pairs: Column) -> Column:
             total = F.aggregate(pairs, F.lit(0.0), lambda seen, pair: seen + F.get("_ratios", pair))
             usual = F.col("_mean") * F.size(pairs) + DEVIATIONS * F.col("_deviation") * F.sqrt(F.size(pairs))
             return total >= F.greatest(F.lit(LEAST_LOG_RATIO), usual)
-        return apart & bind(_pairs(span.value), random)
+        return bind(bind(known, rest), random)
 
     secrets = F.when(F.size("_long") == 0, F.col("_known")).otherwise(F.concat("_known", F.filter("_long", looks_random)))
     # one row of CHARACTERS * CHARACTERS numbers
