@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -41,8 +42,8 @@ SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s++\S{1,2}(?!\S)){2,}")
 EDGES = " \t\n\r.,;:?!\"'()[]{}<>#*%&|=~`/\\-_"
 STARTS = EDGES.replace("!", "")
 
-#: Weights kept for the strongest features; and for how many standard errors a weight is lowered.
-FEATURES = 20_000
+#: Places in the table of weights, which features share by their hash; and for how many standard errors a weight is lowered.
+SLOTS = 2 ** 22
 CERTAINTY = 2.0
 #: Features counted in a task before their counts are passed on.
 COUNTED = 500_000
@@ -136,6 +137,10 @@ class Restorer:
             return word, f"{word[:4]}-", f"{word[:5]}-"
         return (word,) if word else ()
 
+    def slots(self, word: str) -> list[int]:
+        """Places of a word's features in the table of weights."""
+        return [zlib.crc32(feature.encode()) % SLOTS for feature in self.features(word)]
+
 
 def words(text: str | None, joined: Callable[[str], list[str]] = lambda run: [run.replace(" ", "")]) -> set[str]:
     """The distinct lower-case words of a text, and those that runs of short pieces make.
@@ -147,16 +152,16 @@ def words(text: str | None, joined: Callable[[str], list[str]] = lambda run: [ru
 
 
 def _feature_counts(labelled: DataFrame, restorer) -> DataFrame:
-    """``feature`` with the toxic and clean documents that have it."""
+    """``slot`` with the toxic and clean documents that have a feature of it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, runs = Memory(restorer.value.features, CACHE_WORDS), Memory(restorer.value.joined, CACHE_WORDS)
+        known, runs = Memory(restorer.value.slots, CACHE_WORDS), Memory(restorer.value.joined, CACHE_WORDS)
         counts = {0: Counter(), 1: Counter()}
 
         def passed_on() -> pd.DataFrame:
             rows = [(f, n, toxic) for toxic, c in counts.items() for f, n in c.items()]
             for c in counts.values():
                 c.clear()
-            return pd.DataFrame(rows, columns=["feature", "n", "toxic"])
+            return pd.DataFrame(rows, columns=["slot", "n", "toxic"])
 
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
@@ -165,17 +170,18 @@ def _feature_counts(labelled: DataFrame, restorer) -> DataFrame:
                     yield passed_on()
         yield passed_on()
 
-    return (labelled.select("text", "toxic").mapInPandas(count, "feature string, n long, toxic int").groupBy("feature")
+    return (labelled.select("text", "toxic").mapInPandas(count, "slot int, n long, toxic int").groupBy("slot")
             .agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("clean")))
 
 
-def _weights(counts: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Log odds of features, lowered by their uncertainty; only those that speak for toxicity."""
+def _weights(counts: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
+    """By slot: log odds of features, lowered by their uncertainty; 0 unless they speak for toxicity."""
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     weight = F.log(toxic / (n_toxic + 1)) - F.log(clean / (n_clean + 1)) - CERTAINTY * F.sqrt(1 / toxic + 1 / clean)
-    strongest = (counts.where("toxic >= 3").select("feature", weight.alias("weight")).where("weight > 0")
-                 .orderBy(F.desc("weight"), "feature").limit(FEATURES))
-    return {r["feature"]: r["weight"] for r in strongest.collect()}
+    found = counts.where("toxic >= 3").select("slot", weight.alias("weight")).where("weight > 0").toArrow()  # at most SLOTS
+    weights = np.zeros(SLOTS, dtype=np.float32)
+    weights[found["slot"].to_numpy()] = found["weight"].to_numpy()
+    return weights
 
 
 def _curve(evidence: DataFrame) -> tuple[float, float]:
@@ -215,7 +221,7 @@ def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str =
     @F.pandas_udf("double")
     def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weight = weights.value
-        known = Memory(lambda word: max((weight.get(f, 0.0) for f in restorer.value.features(word)), default=0.0), CACHE_WORDS)
+        known = Memory(lambda word: float(weight[restorer.value.slots(word)].max(initial=0)), CACHE_WORDS)
         runs = Memory(restorer.value.joined, CACHE_WORDS)
         for batch in batches:
             yield pd.Series([math.fsum(map(known.__getitem__, words(t, runs.__getitem__))) for t in batch], dtype="float64")
