@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemashift.llm import byte_pairs, masked_lm, nearest, packing, quality_rules, repeated_strings, secret_scan, simhash, token_counts, toxicity
+from schemashift.llm import (byte_pairs, histogram_packing, masked_lm, nearest, packing, periodic_runs, quality_rules, repeated_strings,
+                             secret_scan, simhash, spelling_variants, token_counts, toxicity)
 from schemashift.llm.tables import read, written
 
 SEQUENCE_TOKENS = 4096
@@ -47,6 +48,13 @@ def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return packing.best_fit_packing(parts, SEQUENCE_TOKENS)
 
 
+def pack_padded_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of 1024 tokens that need little padding; id 0 ends a document."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    placed = histogram_packing.pack_by_histogram(docs, vocabulary("byte_bpe_50k.json", tokenizers), capacity=1024, end_id=0)
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id that near-duplicate links lead to."""
     docs = simhash.with_fingerprint(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
@@ -101,6 +109,25 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and digests of all runs and of the text without them.
+
+    Of equally long runs the first counts, then the one with the smallest period. ``exponent_milli`` says how often
+    the longest run repeats, in thousandths."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), shortest=12)
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"), "_longest.length",
+        (-F.col("_longest.period")).alias("period"), F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """Every word of at least 6 letters and 5 occurrences with the commoner spelling that it probably stands for."""
+    return spelling_variants.spelling_variants(docs, min_letters=6, min_count=5, ratio=5)
+
+
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their own columns."""
     return quality_rules.with_verdicts(docs, labels, carry=tuple(docs.columns)).where("kept").select(*docs.columns)
