@@ -9,6 +9,7 @@ a length takes the k-th place that the patterns have for it.
 
 from __future__ import annotations
 
+import string
 import zlib
 from array import array
 from collections import Counter
@@ -25,7 +26,7 @@ from schemashift.llm.pieces import BYTE_LEVEL, Memory, load_tokenizer, piece_tok
 from schemashift.llm.tables import written
 
 #: Words whose ids a worker remembers until it forgets those not met again.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
 #: More than the number of pieces of one length, so that (length, rank) fits one integer.
 RANKS = 1 << 48
 
@@ -45,6 +46,14 @@ class ByteLevelEncoder:
 
     def after_space(self, word: str) -> bytes | None:
         """Ids of a word and the space before it; None if its pieces depend on the text around."""
+        if word.isalpha():  # one piece
+            return self.of_piece(f" {word}")
+        letters = word.rstrip(string.punctuation)
+        if letters != word and letters.isalpha():  # the signs after a word are one piece
+            return self.words[letters] + self.pieces[word[len(letters):]]
+        before, line, after = word.partition("\n")
+        if line and before and after and not before[-1].isspace() and not after[0].isspace():
+            return self.words[before] + self.pieces[line] + self.by_pieces(after)
         return self.by_pieces(f" {word}") if stands_alone(word) else None
 
     def by_pieces(self, text: str) -> bytes:
