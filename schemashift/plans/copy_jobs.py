@@ -18,21 +18,23 @@ DEFAULT_SCAN = ("2024-01-01 00:00:00", "2025-01-01 00:00:00")
 
 
 def linked_consultations(spark: SparkSession, cons: DataFrame, run: str) -> DataFrame:
-    """Distinct consultations with doctor_id, in the 13-column copy order."""
+    """Consultations with doctor_id, exported copies included, in the 13-column copy order."""
     doctors_path = f"{run}/doctors"
     M.build_doctors(cons, M.default_as_of(cons)).select(*M.DOCTOR_COLUMNS).write.parquet(doctors_path)
-    doctors = spark.read.parquet(doctors_path)
-    return M.link_doctors(M.distinct_consultations(cons), doctors).select(*M.COPY_COLUMNS)
+    return M.linked_visits(spark, cons, spark.read.parquet(doctors_path), run)
 
 
 def write_copy(spark: SparkSession, rows: DataFrame, run: str) -> str:
-    """Write the yearly layout of ``rows`` and quarantine dates before 2021."""
+    """Write the yearly layout of ``rows``, copies once; dates before 2021 are quarantined in it."""
     path = f"{run}/{M.COPY}"
-    rejects = layout.write_ranges(rows, path, "consultation_date")
-    rejects.write.parquet(f"{run}/quarantine/{M.COPY}")
+    layout.write_once(rows, path, "consultation_date")
     return path
 
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    return layout.read_rejected(spark, path, M.copy_schema())
+
+
 def read_copy(spark: SparkSession, path: str) -> DataFrame:
     return layout.read_layout(spark, path, M.copy_schema())
 
@@ -79,9 +81,8 @@ def range_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def partitioned_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy linked consultations into the yearly layout; summarise each bucket."""
-    run, path = build_copy(spark, folder, "partitioned_copy")
-    rejects = spark.read.parquet(f"{run}/quarantine/{M.COPY}")
-    return bucket_summary(spark, read_copy(spark, path), rejects)
+    _, path = build_copy(spark, folder, "partitioned_copy")
+    return bucket_summary(spark, read_copy(spark, path), read_rejected(spark, path))
 
 
 def pruned_scan(spark: SparkSession, folder: str, lo: str = DEFAULT_SCAN[0], hi: str = DEFAULT_SCAN[1]) -> DataFrame:
@@ -213,21 +214,27 @@ def repoint_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
 def extend_partitions(spark: SparkSession, folder: str, first: int = 2020, last: int = 2026) -> DataFrame:
     """Extend the yearly layout to ``first``..``last`` and summarise each bucket.
 
-    New years take their rows out of the open-ended range and out of quarantine. Only these two are read and
-    written anew; the years that the layout has stay as stored."""
+    New years take their rows out of the open-ended range and out of quarantine. Only these two are read and written
+    anew; the years that the layout has stay as stored. A list of each bucket's folder makes them one layout again."""
     run, path = build_copy(spark, folder, "extend_partitions")
-    bounds = layout.yearly_bounds(first, last)
-    stored = read_copy(spark, path)
-    open_range = layout.YEARLY[-1].label
-    waiting = spark.read.parquet(f"{run}/quarantine/{M.COPY}").select(*M.COPY_COLUMNS)
-    moving = stored.where(F.col("bucket") == open_range).select(*M.COPY_COLUMNS).unionByName(waiting)
-    new_path, quarantine = f"{run}/{M.COPY}_extended", f"{run}/quarantine_extended/{M.COPY}"
-    layout.write_ranges(moving, new_path, "consultation_date", bounds).write.parquet(quarantine)
+    extended = extend_layout(spark, path, f"{run}/extended", layout.yearly_bounds(first, last))
+    rows = layout.read_listed(spark, extended, M.copy_schema())
+    old = {b.label for b in layout.YEARLY[:-1]}
     stats = (F.count(F.lit(1)).alias("row_count"), F.min("consultation_date").alias("min_date"), F.max("consultation_date").alias("max_date"))
-    kept = stored.where(F.col("bucket") != open_range).groupBy("bucket").agg(*stats).withColumn("added", F.lit(0).cast("bigint"))
-    moved = read_copy(spark, new_path).groupBy("bucket").agg(*stats).withColumn(
-        "added", F.when(F.col("bucket") == open_range, 0).otherwise(F.col("row_count")))
-    rejected = spark.read.parquet(quarantine).agg(*stats).select(F.lit(layout.REJECTED).alias("bucket"), "*", F.lit(0).cast("bigint").alias("added"))
-    labels = spark.createDataFrame([(b.label,) for b in bounds] + [(layout.REJECTED,)], "bucket string")
-    return (labels.join(kept.unionByName(moved).unionByName(rejected), "bucket", "left").fillna(0, ["row_count", "added"])
-            .select("bucket", "row_count", "added", "min_date", "max_date"))
+    labels = [b.label for b in layout.yearly_bounds(first, last)] + [layout.REJECTED]
+    new = spark.createDataFrame([(b, b not in old | {layout.YEARLY[-1].label, layout.REJECTED}) for b in labels], "bucket string, is_new boolean")
+    return new.join(rows.groupBy("bucket").agg(*stats), "bucket", "left").fillna(0, ["row_count"]).select(
+        "bucket", "row_count", F.when(F.col("is_new"), F.col("row_count")).otherwise(0).alias("added"), "min_date", "max_date")
+
+
+def extend_layout(spark: SparkSession, path: str, new_path: str, bounds: list[layout.Bound]) -> str:
+    """Deal the open-ended and quarantined rows of the layout at ``path`` to ``bounds``; the path of the list of folders.
+
+    Years stored at ``path`` are listed there; what held the moved rows before is not listed any more."""
+    replaced = [layout.YEARLY[-1].label, layout.REJECTED]
+    moving = layout.read_all(spark, path, M.copy_schema()).where(F.col("bucket").isin(replaced)).drop("bucket")
+    layout.write_once(moving, f"{new_path}/rows", "consultation_date", bounds=bounds)
+    kept = [b.label for b in layout.YEARLY if b.label not in replaced]
+    listed = [(b, path) for b in kept] + [(b.label, f"{new_path}/rows") for b in bounds if b.label not in kept] + [(layout.REJECTED, f"{new_path}/rows")]
+    spark.createDataFrame(listed, "bucket string, path string").coalesce(1).write.json(f"{new_path}/buckets")
+    return f"{new_path}/buckets"

@@ -78,7 +78,6 @@ class Version:
     paths: dict[str, str] = field(default_factory=dict)
     layouts: dict[str, T.StructType] = field(default_factory=dict)
     views: tuple[str, ...] = ()
-    quarantine: str = ""
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table in self.layouts:
@@ -275,6 +274,44 @@ def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(read_inputs(spark, folder), folder)
 
 
+def linked_visits(spark: SparkSession, cons: DataFrame, doctors: DataFrame, folder: str) -> DataFrame:
+    """Consultations with ``doctor_id``, exported copies included, in the column order of the yearly copy.
+
+    The crosswalk is written first: its size is then known, and if it is small the visits need no shuffle."""
+    doctor_crosswalk(cons, doctors).write.mode("errorifexists").parquet(f"{folder}/_crosswalk")
+    return entities.apply_crosswalk(cons, "doctor_name", spark.read.parquet(f"{folder}/_crosswalk"), "doctor_id").select(*COPY_COLUMNS)
+
+
+def _expand_consultations(spark: SparkSession, v2: Version, cons: DataFrame, key: bytes, as_of) -> None:
+    """Doctors, the yearly copy, and from its rows the consultations. Whole rows are shuffled once, to write the copy."""
+    doctors = v2.write(build_doctors(cons, as_of or default_as_of(cons)).select(*DOCTOR_COLUMNS), "doctors")
+    copy_path = f"{v2.folder}/{COPY}"
+    layout.write_once(linked_visits(spark, cons, doctors, v2.folder), copy_path, "consultation_date")
+    v2.write(layout.read_all(spark, copy_path, copy_schema()).select(*CONSULTATION_V2_COLUMNS), "consultations")
+    v2.paths[COPY], v2.layouts[COPY] = copy_path, copy_schema()
+
+
+def _expand_patients(spark: SparkSession, v2: Version, patients: DataFrame, key: bytes, as_of) -> None:
+    v2.write(encrypt_ssn(widen_gender(patients), key).select(*PATIENT_V2_COLUMNS), "patients")
+    addresses, rejects = extract_addresses(patients)
+    v2.write(addresses, "addresses")
+    rejects.write.mode("errorifexists").parquet(f"{v2.folder}/_quarantine/addresses")
+
+
+def _expand_prescriptions(spark: SparkSession, v2: Version, prescriptions: DataFrame, key: bytes, as_of) -> None:
+    v2.write(prescriptions, "prescriptions")
+
+
+def _expand_codes(spark: SparkSession, v2: Version, rows: None, key: bytes, as_of) -> None:
+    v2.write(gender_ref(spark), "gender_ref")
+
+
+#: The parts of the expansion by the initial table that they are built from; the last one needs none.
+EXPANSIONS = {"consultations": _expand_consultations, "patients": _expand_patients, "prescriptions": _expand_prescriptions,
+              "gender_ref": _expand_codes}
+EXPANDED_VIEWS = ("patients_v1_view", "patients_v2_view", "consultations_v2_view")
+
+
 def expand(spark: SparkSession, inputs: Inputs, key: bytes, as_of=None, quarantine: bool = True,
            run_dir: str | None = None) -> Version:
     """V1 -> V2: every old column and value kept; new tables and columns added.
@@ -282,35 +319,14 @@ def expand(spark: SparkSession, inputs: Inputs, key: bytes, as_of=None, quaranti
     Doctors are linked before the yearly copy, so the copy carries doctor_id.
     Without ``quarantine``, any reject raises before anything is written."""
     run = run_dir or new_run_dir(spark, "expand")
-    v2 = Version("v2", f"{run}/v2")
-    v2.quarantine = qdir = f"{run}/quarantine"
-    cons = inputs["consultations"]
-    patients = inputs["patients"]
-    as_of = as_of or default_as_of(cons)
-
+    v2 = Version("v2", f"{run}/v2", views=EXPANDED_VIEWS)
     if not quarantine:
-        addr_rejects = address_rejects(patients)
-        _, date_rejects = layout.route_ranges(distinct_consultations(cons), "consultation_date")
-        n = addr_rejects.count() + date_rejects.count()
+        _, date_rejects = layout.route_ranges(inputs["consultations"].select("id", "consultation_date").distinct(), "consultation_date")
+        n = address_rejects(inputs["patients"]).count() + date_rejects.count()
         if n:
             raise RejectsFound(f"expand found {n} rejected rows and quarantine is off")
-
-    doctors = v2.write(build_doctors(cons, as_of).select(*DOCTOR_COLUMNS), "doctors")
-    linked = link_doctors(distinct_consultations(cons), doctors).select(*CONSULTATION_V2_COLUMNS)
-    cons2 = v2.write(linked, "consultations")
-    copy_path = f"{v2.folder}/{COPY}"
-    rejects = layout.write_ranges(cons2.select(*COPY_COLUMNS), copy_path, "consultation_date")
-    v2.paths[COPY], v2.layouts[COPY] = copy_path, copy_schema()
-    rejects.write.mode("errorifexists").parquet(f"{qdir}/{COPY}")
-
-    pat2 = encrypt_ssn(widen_gender(patients), key).select(*PATIENT_V2_COLUMNS)
-    v2.write(pat2, "patients")
-    addresses, addr_rejects = extract_addresses(patients)
-    v2.write(addresses, "addresses")
-    addr_rejects.write.mode("errorifexists").parquet(f"{qdir}/addresses")
-    v2.write(gender_ref(spark), "gender_ref")
-    v2.write(inputs["prescriptions"], "prescriptions")
-    v2.views = ("patients_v1_view", "patients_v2_view", "consultations_v2_view")
+    for part, build in EXPANSIONS.items():
+        build(spark, v2, inputs.tables.get(part), key, as_of)
     v2.write_manifest(spark)
     return v2
 
@@ -514,7 +530,7 @@ def expand_suite(spark: SparkSession, v2: Version, key: bytes, address_feed: Dat
             F.count("ssn_encrypted").alias("encrypted"), *_encryption_counts()),
         v2.read(spark, COPY).agg(rows.alias("copy_rows"), F.count_distinct(F.year("consultation_date")).alias("copy_years"),
                                  (rows - F.count_distinct("id", "consultation_date")).alias("copy_dup_keys")),
-        spark.read.parquet(f"{v2.quarantine}/{COPY}").agg(F.count_distinct("id").alias("copy_rejects")),
+        layout.read_rejected(spark, v2.paths[COPY], copy_schema()).agg(F.count_distinct("id").alias("copy_rejects")),
     ]
     one = reduce(DataFrame.crossJoin, aggregates)  # of one row each
 

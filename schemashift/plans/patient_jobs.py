@@ -2,13 +2,14 @@
 widened to four codes, and the national number gains an encrypted copy.
 
 Keys for encryption and for the lookup token are supplied by the caller; when
-none is given a random one is drawn for the run, so no key is ever fixed in
+none is given a random one is drawn for the application, so no key is ever fixed in
 code or stored with the data.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,16 @@ INDEX_KEY_CONF = "spark.schemashift.ssn.indexKeyFile"
 
 
 def session_key(spark: SparkSession, conf: str = KEY_CONF) -> bytes:
-    """A key from the file that a session setting names, else a random one for this run.
+    """A key from the file that a session setting names, else a random one for this application.
 
     The setting holds a path: Spark writes settings to its event log."""
     path = spark.conf.get(conf, None)
-    return derive_key(Path(path).read_text().strip()) if path else os.urandom(32)
+    return derive_key(Path(path).read_text().strip()) if path else _random_key(spark.sparkContext.applicationId, conf)
+
+
+@lru_cache(maxsize=None)
+def _random_key(application: str, conf: str) -> bytes:
+    return os.urandom(32)
 
 
 def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:

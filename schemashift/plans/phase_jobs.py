@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from schemashift.operators import quality
 from schemashift.plans import medical as M
+from schemashift.plans import versions
 from schemashift.plans.patient_jobs import session_key
-from schemashift.session import new_run_dir
+from schemashift.session import delete_folder, new_run_dir
 from schemashift.sources import layout
 from schemashift.sources.specs import CONSULTATIONS, PATIENTS
 from schemashift.sources.tables import read_table
@@ -24,9 +25,16 @@ def run_expand(spark: SparkSession, folder: str, job: str, as_of=None, quarantin
     return run, key, v2
 
 
+def reopen(spark: SparkSession, folder: str, job: str):
+    """A new run folder, the key, and the expanded version of ``folder``, built only if there is none yet."""
+    key = session_key(spark)
+    v2, _ = versions.open_expanded(spark, versions.sources_in(folder), key)
+    return new_run_dir(spark, job), key, v2
+
+
 def run_contract(spark: SparkSession, folder: str, job: str):
-    """Expand, gate on the expand suite and drift, then contract."""
-    run, key, v2 = run_expand(spark, folder, job)
+    """Open the expanded version, gate on the expand suite and drift, then contract."""
+    run, key, v2 = reopen(spark, folder, job)
     M.gate_contract(spark, v2, key, read_table(spark, folder, "address_changes"), f"{run}/checks")
     v3 = M.contract(spark, v2, run_dir=run)
     return run, key, v2, v3
@@ -43,7 +51,7 @@ def expand_migration(spark: SparkSession, folder: str, as_of=None, quarantine: b
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the five main tables after expansion, in one row."""
-    _, _, v2 = run_expand(spark, folder, "table_counts")
+    _, _, v2 = reopen(spark, folder, "table_counts")
     counts = {t: v2.read(spark, t).agg(F.count(F.lit(1)).alias(t))
               for t in ("patients", "addresses", "doctors", "consultations", "prescriptions")}
     out = counts["patients"]
@@ -54,7 +62,7 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_counts(spark: SparkSession, folder: str, doctors_lo: int = 3, doctors_hi: int | None = None) -> DataFrame:
     """The row counts that a good expansion has; at most ``doctors_hi`` doctors, by default one per spelling."""
-    _, key, v2 = run_expand(spark, folder, "check_counts")
+    _, key, v2 = reopen(spark, folder, "check_counts")
     suite = M.expand_suite(spark, v2, key, read_table(spark, folder, "address_changes"), doctors_lo, doctors_hi)
     wanted = ["addresses_nonempty", "v1_view_nonempty", "doctors_in_range", "linked_some", "gender_codes",
               "encrypted_some", "copy_equal", "copy_years"]
@@ -66,7 +74,7 @@ def check_counts(spark: SparkSession, folder: str, doctors_lo: int = 3, doctors_
 def validation_suite_expand(spark: SparkSession, folder: str) -> DataFrame:
     """Suites A-E over the expanded version; raises after writing the results
     when an error-level check failed."""
-    run, key, v2 = run_expand(spark, folder, "validation_suite_expand")
+    run, key, v2 = reopen(spark, folder, "validation_suite_expand")
     M.expand_suite(spark, v2, key, read_table(spark, folder, "address_changes")).write.parquet(f"{run}/checks/expand")
     res = spark.read.parquet(f"{run}/checks/expand")
     M.enforce(res, "expand validation")
@@ -75,7 +83,7 @@ def validation_suite_expand(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_sync_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose old and new forms disagree, per evolution, after the feeds."""
-    _, _, v2 = run_expand(spark, folder, "check_sync_drift")
+    _, _, v2 = reopen(spark, folder, "check_sync_drift")
     return M.drift(spark, v2, read_table(spark, folder, "address_changes"))
 
 
@@ -114,11 +122,13 @@ def check_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Column name, type and declared nullability of the contracted tables."""
-    _, _, _, v3 = run_contract(spark, folder, "final_schema")
+    _, _, v2 = reopen(spark, folder, "final_schema")
+    contracted = {"patients": M.contract_patients(v2.read(spark, "patients")),
+                  "consultations": M.contract_consultations(v2.read(spark, "consultations"))}
     required = {"patients": set(M.PATIENT_V3_REQUIRED), "consultations": set(M.CONSULTATION_V3_REQUIRED)}
     rows = []
     for table in ("patients", "consultations"):
-        for pos, f in enumerate(v3.read(spark, table).schema.fields, start=1):
+        for pos, f in enumerate(contracted[table].schema.fields, start=1):
             rows.append((table, pos, f.name, f.dataType.simpleString(), f.name not in required[table]))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
@@ -126,7 +136,7 @@ def final_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollback_expand(spark: SparkSession, folder: str) -> DataFrame:
     """Expand then undo it; compare each initial table with the given one by id."""
-    run, _, v2 = run_expand(spark, folder, "rollback_expand")
+    run, _, v2 = reopen(spark, folder, "rollback_expand")
     v1 = M.rollback_expand(spark, v2, run_dir=run)
     out = []
     for spec in (PATIENTS, CONSULTATIONS, M.PRESCRIPTIONS):
@@ -148,25 +158,25 @@ def rollback_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def patients_v1_view(spark: SparkSession, folder: str) -> DataFrame:
     """Old readers' 14-column patients, address from the primary address."""
-    _, _, v2 = run_expand(spark, folder, "patients_v1_view")
+    _, _, v2 = reopen(spark, folder, "patients_v1_view")
     return M.patients_v1_view(v2.read(spark, "patients"), v2.read(spark, "addresses"))
 
 
 def consultations_v2_view(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, v2 = run_expand(spark, folder, "consultations_v2_view")
+    _, _, v2 = reopen(spark, folder, "consultations_v2_view")
     view = M.consultations_v2_view(v2.read(spark, "consultations"), v2.read(spark, "doctors"))
     return view.select("id", "doctor_id", "doctor_name")
 
 
 def patients_v2_view(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, v2 = run_expand(spark, folder, "patients_v2_view")
+    _, _, v2 = reopen(spark, folder, "patients_v2_view")
     view = M.patients_v2_view(v2.read(spark, "patients"))
     return view.select("id", "gender", "ssn", F.col("ssn_encrypted").isNotNull().alias("has_ciphertext"))
 
 
 def contract_consultations(spark: SparkSession, folder: str) -> DataFrame:
     """Expanded consultations without doctor_name, written to a new version."""
-    run, _, v2 = run_expand(spark, folder, "contract_consultations")
+    run, _, v2 = reopen(spark, folder, "contract_consultations")
     out = M.contract_consultations(v2.read(spark, "consultations"))
     out.write.parquet(f"{run}/v3/consultations")
     return spark.read.parquet(f"{run}/v3/consultations")
@@ -219,43 +229,33 @@ def contract_losses(spark: SparkSession, folder: str) -> DataFrame:
 def erase_patient_records(spark: SparkSession, folder: str) -> DataFrame:
     """Everything held on patients who asked for erasure, removed from every table, feed and quarantine.
 
-    Rows are removed by patient, and prescriptions and changes also by the consultations that go.
-    Each table is written anew without them; the rows removed and left are counted."""
+    Rows are removed by patient, and prescriptions and changes also by the consultations that go. Every table of the
+    expanded version is written anew without them, its quarantine too. The version that this run expanded
+    for the purpose is deleted then, so nothing that it wrote holds the erased rows. Counts rows removed and left."""
     run, _, v2 = run_expand(spark, folder, "erase_patient_records")
-    kept = f"{run}/erased"
     subjects = read_table(spark, folder, "erasure_requests").select(F.col("patient_id").alias("_gone")).distinct()
     gone = v2.read(spark, "consultations").join(subjects, F.col("patient_id") == F.col("_gone"), "left_semi").select(F.col("id").alias("_gone"))
-    gone.write.parquet(f"{run}/erased_consultations")
-    gone = spark.read.parquet(f"{run}/erased_consultations")
-
-    def without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-        return rows.join(ids, F.col(column) == F.col("_gone"), "left_anti")
-
-    feed = read_table(spark, folder, "consultation_changes")
-    addresses = read_table(spark, folder, "address_changes")
-    tables = {
-        "patients": (v2.read(spark, "patients"), [("id", subjects)]),
-        "addresses": (v2.read(spark, "addresses"), [("patient_id", subjects)]),
-        "consultations": (v2.read(spark, "consultations"), [("patient_id", subjects)]),
-        M.COPY: (v2.read(spark, M.COPY), [("patient_id", subjects)]),
-        "prescriptions": (v2.read(spark, "prescriptions"), [("consultation_id", gone)]),
-        "address_changes": (addresses, [("patient_id", subjects)]),
-        "consultation_changes": (feed, [("patient_id", subjects), ("id", gone)]),
-        "quarantine/addresses": (spark.read.parquet(f"{run}/quarantine/addresses"), [("id", subjects)]),
-        f"quarantine/{M.COPY}": (spark.read.parquet(f"{run}/quarantine/{M.COPY}"), [("patient_id", subjects)]),
-    }
-    counts = []
-    for name, (rows, keys) in tables.items():
-        left = rows
-        for column, ids in keys:
-            left = without(left, column, ids)
-        if name == M.COPY:
-            layout.write_ranges(left.drop("bucket"), f"{kept}/{name}", "consultation_date")
-            left = layout.read_layout(spark, f"{kept}/{name}", M.copy_schema())
+    feeds = {t: read_table(spark, folder, t) for t in ("address_changes", "consultation_changes")}
+    keys = {"patients": [("id", subjects)], "addresses": [("patient_id", subjects)], "consultations": [("patient_id", subjects)],
+            M.COPY: [("patient_id", subjects)], "prescriptions": [("consultation_id", gone)], "address_changes": [("patient_id", subjects)],
+            "consultation_changes": [("patient_id", subjects), ("id", gone)]}
+    erased, counts = M.Version("v2", f"{run}/erased", views=M.EXPANDED_VIEWS), []
+    for name in ("doctors", "gender_ref"):
+        erased.write(v2.read(spark, name), name)
+    for name, columns in keys.items():
+        before = feeds[name] if name in feeds else v2.read(spark, name)
+        left = layout.read_all(spark, v2.paths[M.COPY], M.copy_schema()).drop("bucket") if name == M.COPY else before
+        for column, ids in columns:
+            left = left.join(ids, F.col(column) == F.col("_gone"), "left_anti")
+        if name == M.COPY:  # with its quarantine
+            layout.write_once(left, f"{erased.folder}/{name}", "consultation_date")
+            erased.paths[name], erased.layouts[name] = f"{erased.folder}/{name}", M.copy_schema()
         else:
-            left.write.parquet(f"{kept}/{name}")
-            left = spark.read.schema(left.schema).parquet(f"{kept}/{name}")
-        if not name.startswith("quarantine/"):
-            counts.append(rows.agg(F.count(F.lit(1)).alias("n")).crossJoin(left.agg(F.count(F.lit(1)).alias("remaining_rows")))
-                          .select(F.lit(name).alias("table_name"), (F.col("n") - F.col("remaining_rows")).alias("removed_rows"), "remaining_rows"))
-    return reduce(DataFrame.unionByName, counts)
+            erased.write(left, name)
+        counts.append(before.agg(F.count(F.lit(1)).alias("n")).crossJoin(erased.read(spark, name).agg(F.count(F.lit(1)).alias("remaining_rows")))
+                      .select(F.lit(name).alias("table_name"), (F.col("n") - F.col("remaining_rows")).alias("removed_rows"), "remaining_rows"))
+    M.address_rejects(erased.read(spark, "patients")).write.parquet(f"{erased.folder}/_quarantine/addresses")
+    erased.write_manifest(spark)
+    reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(f"{run}/counts")
+    delete_folder(spark, v2.folder)
+    return spark.read.parquet(f"{run}/counts")

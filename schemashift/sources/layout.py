@@ -9,6 +9,7 @@ are sorted by date so Parquet row-group statistics skip data inside a bucket.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,22 @@ def write_ranges(df: DataFrame, path: str, col: str, bounds: list[Bound] = YEARL
     return rejects
 
 
+def ranged_once(df: DataFrame, col: str, key: str = "id", bounds: list[Bound] = YEARLY, bucket: str = "bucket") -> DataFrame:
+    """Rows sorted by ``bucket``, ``col`` and ``key`` in range partitions, exact copies once; REJECTED outside every range.
+
+    Copies share bucket, date and key, so they lie in one partition already: whole rows are shuffled once."""
+    order = [bucket, col, key]
+    routed = df.withColumn(bucket, F.coalesce(route_expr(F.col(col), bounds), F.lit(REJECTED)))
+    return routed.repartitionByRange(*order).sortWithinPartitions(*order).dropDuplicates(order)
+
+
+def write_once(df: DataFrame, path: str, col: str, key: str = "id", bounds: list[Bound] = YEARLY, bucket: str = "bucket") -> None:
+    """Write all rows partitioned by ``bucket``, exact copies once, rejected ones in a bucket of their own.
+
+    Reads of the layout leave the rejected rows out; see :func:`read_rejected`."""
+    ranged_once(df, col, key, bounds, bucket).write.mode("errorifexists").partitionBy(bucket).parquet(path)
+
+
 def overlapping(bounds: list[Bound], lo: str, hi: str) -> list[str]:
     """Labels of the ranges that overlap [lo, hi) (string compare of ISO times)."""
     out = []
@@ -73,12 +90,30 @@ def overlapping(bounds: list[Bound], lo: str, hi: str) -> list[str]:
     return out
 
 
-def read_layout(spark: SparkSession, path: str, schema: T.StructType, bucket: str = "bucket") -> DataFrame:
-    """Read a range layout with its bucket as a string partition column."""
+def read_all(spark: SparkSession, path: str, schema: T.StructType, bucket: str = "bucket") -> DataFrame:
+    """All rows of a range layout, rejected ones included, with the bucket as a string partition column."""
     full = T.StructType(list(schema.fields) + [T.StructField(bucket, T.StringType(), True)])
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
+def read_layout(spark: SparkSession, path: str, schema: T.StructType, bucket: str = "bucket") -> DataFrame:
+    """The rows of a range layout that lie in one of its ranges."""
+    return read_all(spark, path, schema, bucket).where(F.col(bucket) != REJECTED)
+
+
+def read_rejected(spark: SparkSession, path: str, schema: T.StructType, bucket: str = "bucket") -> DataFrame:
+    """The quarantined rows of a range layout, without the bucket."""
+    return read_all(spark, path, schema, bucket).where(F.col(bucket) == REJECTED).drop(bucket)
+
+
+def read_listed(spark: SparkSession, buckets: str, schema: T.StructType, bucket: str = "bucket") -> DataFrame:
+    """All rows of a layout whose buckets lie in several folders, as the list at ``buckets`` says (bucket, path)."""
+    folders: dict[str, list[str]] = {}
+    for row in spark.read.schema("bucket string, path string").json(buckets).collect():  # one row per range
+        folders.setdefault(row["path"], []).append(row["bucket"])
+    return reduce(DataFrame.unionByName, (read_all(spark, path, schema, bucket).where(F.col(bucket).isin(labels)) for path, labels in folders.items()))
+
+
 def read_range(spark: SparkSession, path: str, schema: T.StructType, col: str, lo: str, hi: str,
                bounds: list[Bound] = YEARLY, bucket: str = "bucket") -> DataFrame:
     """Rows with lo <= col < hi, reading only the partitions that overlap.

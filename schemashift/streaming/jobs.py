@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemashift.operators import changes
+from schemashift.operators import changes, entities
 from schemashift.plans import medical as M
-from schemashift.plans.copy_jobs import bucket_summary, linked_consultations, read_copy, write_copy
-from schemashift.plans.patient_jobs import session_key
+from schemashift.plans.copy_jobs import bucket_summary
 from schemashift.session import new_run_dir
+from schemashift.sources import layout
 from schemashift.sources.specs import ADDRESS_CHANGES
 from schemashift.sources.tables import read_table
 from schemashift.streaming import feeds
@@ -120,48 +120,76 @@ def stream_sync_doctor_name(spark: SparkSession, folder: str, run: str | None =
 
 def stream_partitioned_copy(spark: SparkSession, folder: str, run: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consultations staged as they arrive, then linked and copied into the yearly layout.
+    """Consultations copied into yearly partitions as they arrive, each once; a later run reads new files only.
 
-    A new spelling shifts the ids of the doctor dimension, so linking waits until a run has
-    staged its files: then all staged rows are linked by one dimension, in an
-    ordinary batch step, and the copy equals the batch job's over the same rows."""
+    A new spelling shifts the ids of the doctor dimension, so stored rows keep their spelling and a dictionary
+    gives it the final id. After each run the dictionary is made anew from the distinct spellings, and no stored row is written again."""
     run = run or new_run_dir(spark, "stream_partitioned_copy")
     stream = stream_table(spark, folder, "consultations", max_files_per_trigger=max_files_per_trigger)
-    staged = f"{run}/staged"
+    copy, names = f"{run}/{M.COPY}", f"{run}/spellings"
 
-    feeds.per_batch_stream(stream, feeds.write_batch_folder(staged), f"{run}/_checkpoints/staged")
-    rows = (spark.read.schema(stream.schema).parquet(staged).drop("batch_id") if _exists(spark, staged)
-            else spark.createDataFrame([], stream.schema))
-    out = new_run_dir(spark, "stream_partitioned_copy_linked")
-    path = write_copy(spark, linked_consultations(spark, rows, out), out)
-    return bucket_summary(spark, read_copy(spark, path), spark.read.parquet(f"{out}/quarantine/{M.COPY}"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.coalesce(layout.route_expr(F.col("consultation_date"), layout.YEARLY), F.lit(layout.REJECTED))
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{copy}/batch_id={batch_id}")
+        stored = spark.read.schema("doctor_name string").parquet(f"{copy}/batch_id={batch_id}")
+        stored.distinct().write.mode("overwrite").parquet(f"{names}/batch_id={batch_id}")
+
+    feeds.per_batch_stream(stream.dropDuplicates(["id"]), handle, f"{run}/_checkpoints/copy")
+    spelt = _read_or_empty(spark, names, "doctor_name string").select("doctor_name").distinct()
+    dictionary = new_run_dir(spark, "doctor_dictionary")
+    M.build_doctors(spelt, "2000-01-01 00:00:00").write.parquet(f"{dictionary}/doctors")
+    M.doctor_crosswalk(spelt, spark.read.parquet(f"{dictionary}/doctors")).write.parquet(f"{dictionary}/crosswalk")
+    schema = f"{stream.schema.toDDL()}, batch_id long, bucket string"
+    rows = spark.read.schema(schema).parquet(copy) if _exists(spark, copy) else spark.createDataFrame([], schema)
+    linked = entities.apply_crosswalk(rows, "doctor_name", spark.read.parquet(f"{dictionary}/crosswalk"), "doctor_id")
+    rejected = F.col("bucket") == layout.REJECTED
+    return bucket_summary(spark, linked.where(~rejected), linked.where(rejected).drop("bucket"))
 
 
 def stream_sync_drift(spark: SparkSession, folder: str, run: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Address drift (evolution A) recorded after every micro-batch of the
-    address feed, over an expanded version; the result is the last record."""
+    """Address drift (evolution A) recorded after every micro-batch of the address feed; the result is the last record.
+
+    The drift before any change is counted once. After that a batch can only change patients that it names
+    and those whose addresses it changes: these are compared with and without it, and the difference is added."""
     run = run or new_run_dir(spark, "stream_sync_drift")
-    v2_path = f"{run}/v2"
-    if _exists(spark, f"{v2_path}/_manifest"):
-        v2 = M.Version("v2", v2_path, {t: f"{v2_path}/{t}" for t in ("patients", "addresses")})
-    else:
-        v2 = M.expand(spark, M.load_inputs(spark, folder), session_key(spark), run_dir=run)
-    patients, addresses = v2.read(spark, "patients"), v2.read(spark, "addresses")
-    stream = stream_table(spark, folder, "address_changes", max_files_per_trigger=max_files_per_trigger)
     seen, record = f"{run}/changes_seen", f"{run}/drift_by_batch"
+    patients = read_table(spark, folder, "patients")
+    if not _exists(spark, f"{run}/addresses/_SUCCESS"):
+        M.extract_addresses(patients)[0].write.mode("overwrite").parquet(f"{run}/addresses")
+    addresses = spark.read.parquet(f"{run}/addresses")
+    no_changes = spark.createDataFrame([], ADDRESS_CHANGES.struct())
+
+    def drifting(people: DataFrame, owned: DataFrame, changes_of: DataFrame) -> int:
+        return M.address_drift(M.sync_address(people, changes_of), M.merge_addresses(owned, changes_of)).count()
+
+    def put(batch_id: int, n: int) -> None:
+        spark.createDataFrame([("A", n, n == 0, batch_id)], "evolution string, drift_rows long, passed boolean, batch long") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{record}/batch_id={batch_id}")
+
+    if not _exists(spark, f"{record}/batch_id=-1/_SUCCESS"):
+        put(-1, drifting(patients, addresses, no_changes))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
-        so_far = spark.read.schema(ADDRESS_CHANGES.struct()).parquet(seen)
-        state = M.merge_addresses(addresses, so_far)
-        synced = M.sync_address(patients, so_far)
-        n = M.address_drift(synced, state).agg(F.count(F.lit(1)).cast("bigint").alias("drift_rows"))
-        n.select(F.lit("A").alias("evolution"), "drift_rows", (F.col("drift_rows") == 0).alias("passed"),
-                 F.lit(batch_id).cast("bigint").alias("batch")) \
-            .write.mode("overwrite").parquet(f"{record}/batch_id={batch_id}")
-
-    feeds.per_batch_stream(stream, handle, f"{run}/_checkpoints/drift")
+        so_far = spark.read.schema(f"{ADDRESS_CHANGES.struct().toDDL()}, batch_id long").parquet(seen).where(F.col("batch_id") <= batch_id)
+        new = so_far.where(F.col("batch_id") == batch_id)
+        touched = new.select("address_id").distinct()
+        owners = addresses.join(touched, F.col("id") == F.col("address_id"), "left_semi").select("patient_id").unionByName(
+            so_far.join(touched, "address_id", "left_semi").select("patient_id")).unionByName(new.select("patient_id")).distinct()
+        owners.write.mode("overwrite").parquet(f"{run}/affected/batch_id={batch_id}")
+        owners = spark.read.schema("patient_id long").parquet(f"{run}/affected/batch_id={batch_id}")
+        held = addresses.join(owners, "patient_id", "left_semi").select(F.col("id").alias("address_id")).unionByName(
+            so_far.join(owners, "patient_id", "left_semi").select("address_id")).distinct()
+        people = patients.join(owners, F.col("id") == F.col("patient_id"), "left_semi")
+        owned = addresses.join(held, F.col("id") == F.col("address_id"), "left_semi")
+        own_changes = so_far.join(held, "address_id", "left_semi")
+        before = own_changes.where(F.col("batch_id") < batch_id)
+        last = spark.read.parquet(record).where(F.col("batch") < batch_id).agg(F.max_by("drift_rows", "batch")).first()[0]
+        put(batch_id, last + drifting(people, owned, own_changes.drop("batch_id")) - drifting(people, owned, before.drop("batch_id")))
+
+    feeds.per_batch_stream(stream_table(spark, folder, "address_changes", max_files_per_trigger=max_files_per_trigger), handle,
+                           f"{run}/_checkpoints/drift")
     rows = spark.read.parquet(record)
     last = rows.agg(F.max("batch").alias("_last"))
     return rows.join(last, rows["batch"] == last["_last"]).select("evolution", "drift_rows", "passed")

@@ -120,3 +120,30 @@ def test_streamed_copy_links_names_that_arrive_later(spark, data_dir, tmp_path):
     rows.where(late).write.mode("append").parquet(f"{folder}/consultations.parquet")
     got = stream_jobs.stream_partitioned_copy(spark, folder, run=run).collect()
     assert sorted(map(str, got)) == sorted(map(str, copy_jobs.partitioned_copy(spark, folder).collect()))
+
+
+def test_streamed_copy_keeps_stored_rows_and_reads_new_files_only(spark, sf001, tmp_path):
+    folder, run = str(tmp_path / "in"), tmp_path / "run"
+    rows = spark.read.parquet(f"{sf001}/consultations.parquet")
+    rows.where("id % 3 > 0").write.parquet(f"{folder}/consultations.parquet")
+    stream_jobs.stream_partitioned_copy(spark, folder, run=str(run))
+    stored = {p: p.stat().st_mtime_ns for p in run.glob("consultations_partitioned/**/*.parquet")}
+    rows.where("id % 3 = 0 or id % 7 = 0").write.mode("append").parquet(f"{folder}/consultations.parquet")
+    got = stream_jobs.stream_partitioned_copy(spark, folder, run=str(run)).collect()
+    assert _rows(got) == _rows(copy_jobs.partitioned_copy(spark, sf001).collect())
+    new = [str(p) for p in run.glob("consultations_partitioned/**/*.parquet") if p not in stored]
+    assert all(p.stat().st_mtime_ns == t for p, t in stored.items()) and spark.read.parquet(*new).where("id % 3 > 0").isEmpty()
+
+
+def test_streamed_drift_equals_the_check_across_a_restart(spark, sf001, tmp_path):
+    folder, run = str(tmp_path / "in"), str(tmp_path / "run")
+    staging, files = _split_feed(spark, sf001, "address_changes", 3, folder)
+    os.makedirs(f"{folder}/address_changes.parquet")
+    os.link(f"{staging}/{files[0]}", f"{folder}/address_changes.parquet/{files[0]}")
+    first = stream_jobs.stream_sync_drift(spark, folder, run=run, max_files_per_trigger=1).first()
+    for f in files[1:]:
+        os.link(f"{staging}/{f}", f"{folder}/address_changes.parquet/{f}")
+    last = stream_jobs.stream_sync_drift(spark, folder, run=run, max_files_per_trigger=1).first()
+    checked = phase_jobs.check_sync_drift(spark, sf001).where("evolution = 'A'").first()
+    assert tuple(last) == tuple(checked) and first.drift_rows != last.drift_rows
+    assert spark.read.parquet(f"{run}/drift_by_batch").count() == 4

@@ -47,3 +47,12 @@ def test_range_write_splits_years_over_tasks(spark, data_dir, tmp_path):
     files = [f for f in os.listdir(path) if f.startswith("bucket=")]
     assert sorted(files) == ["bucket=2021", "bucket=2022", "bucket=2023", "bucket=2024", "bucket=2025",
                              "bucket=future"]
+
+
+def test_whole_visits_are_shuffled_once(spark, data_dir, tmp_path):
+    from schemashift.sources import layout
+    cons = read_table(spark, os.path.join(data_dir, "sf0.01"), "consultations")
+    doctors = M.build_doctors(cons, M.default_as_of(cons))
+    plan = _plan(layout.ranged_once(M.linked_visits(spark, cons, doctors, str(tmp_path)), "consultation_date"))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert len(exchanges) == 1 and "rangepartitioning" in exchanges[0]

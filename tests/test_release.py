@@ -3,12 +3,15 @@
 import datetime as dt
 from decimal import Decimal
 from functools import reduce
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from schemashift.plans import change_jobs, copy_jobs, doctor_jobs, live_jobs, load_jobs, patient_jobs, phase_jobs
+from schemashift.plans import change_jobs, copy_jobs, doctor_jobs, live_jobs, load_jobs, patient_jobs, phase_jobs, versions
 from schemashift.plans import medical as M
+from schemashift.sources import layout
 from schemashift.sources.specs import INPUTS
 from schemashift.sources.tables import read_table
 
@@ -71,6 +74,13 @@ def test_new_years_take_rows_from_the_open_range_and_quarantine(spark, folder):
                      "2026": (1, 1), "future": (0, 0), "rejected": (1, 0)}
 
 
+def test_an_extended_layout_reads_as_one(spark, folder, tmp_path):
+    _, old = copy_jobs.build_copy(spark, folder(consultations=VISITS), "test")
+    listed = copy_jobs.extend_layout(spark, old, f"{tmp_path}/extended", layout.yearly_bounds(2020, 2026))
+    assert rows(layout.read_listed(spark, listed, M.copy_schema()).select("id", "bucket")) == [
+        (10, "2024"), (11, "2024"), (12, "2020"), (13, "2026"), (14, "rejected")]
+
+
 def test_consultations_count_per_practitioner(spark, folder):
     path = folder(consultations=VISITS)
     assert rows(doctor_jobs.doctor_entity_counts(spark, path)) == [("MARTIN", 2, 3, False), (None, 1, 2, False)]
@@ -95,6 +105,30 @@ def test_erasure_reaches_every_table_and_feed(spark, folder):
     assert rows(phase_jobs.erase_patient_records(spark, path)) == [
         ("address_changes", 1, 1), ("addresses", 1, 0), ("consultation_changes", 1, 1), ("consultations", 1, 4),
         ("consultations_partitioned", 1, 2), ("patients", 1, 2), ("prescriptions", 2, 2)]
+    run = max(Path(spark.conf.get("spark.checkpoint.dir"), "schemashift").glob("erase_patient_records-*"), key=lambda p: p.stat().st_mtime)
+    tables = {p.parent for p in run.rglob("*.parquet") if "bucket=" not in str(p)} | {run / "erased" / M.COPY}
+    found = [t for t in tables for df in [spark.read.parquet(str(t))] for c in {"patient_id"} & set(df.columns)
+             if df.where(F.col(c).isin(1, 77)).count()]
+    assert len(tables) >= 9 and not found and not spark.read.parquet(f"{run}/erased/patients").where("id = 1").count()
+
+
+def stored_files(spark):
+    return {str(p): p.stat().st_mtime_ns for p in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")}
+
+
+def test_views_and_reports_reuse_a_version_until_an_input_changes(spark, folder, tmp_path):
+    path = folder(patients=PATIENTS, consultations=VISITS, prescriptions=DRUGS)
+    first = rows(phase_jobs.patients_v1_view(spark, path))
+    before = stored_files(spark)
+    assert rows(phase_jobs.patients_v1_view(spark, path)) == first and phase_jobs.patients_v2_view(spark, path).count() == 3
+    assert phase_jobs.table_counts(spark, path).first().consultations == 5 and phase_jobs.final_schema(spark, path).count() == 23
+    assert stored_files(spark) == before
+    read_table(spark, path, "patients").where("id > 1").coalesce(1).write.parquet(f"{tmp_path}/fewer")
+    key, sources = patient_jobs.session_key(spark), versions.sources_in(path)
+    version, actions = versions.open_expanded(spark, sources | {"patients": f"{tmp_path}/fewer"}, key)
+    assert {t for t, action in actions.items() if action == "built"} == {"patients", "addresses"}
+    assert version.read(spark, "patients").count() == 2 and len(actions) == 7
+    assert versions.open_expanded(spark, sources, bytes(32))[1]["patients"] == "built"  # another key
 
 
 def test_versions_carry_their_views(spark, folder):
