@@ -4,7 +4,8 @@ A word written with digits, signs, stretched letters or gaps ("m0r0n", "stuuupid
 form of a plain one. Each of its characters offers the letters it may stand for; the Viterbi algorithm finds
 the likeliest path through this lattice under a character model of three letters, counted over all documents.
 Restored words and their beginnings are the evidence: those significantly commoner in toxic training documents get weights,
-and a logistic curve turns a document's sum into a score.
+and a logistic curve turns a document's sum into a score. How sure a weight must be, and the curve, are
+chosen on documents that the weights were not learnt from.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,9 +44,13 @@ SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s++\S{1,2}(?!\S)){2,}")
 EDGES = " \t\n\r.,;:?!\"'()[]{}<>#*%&|=~`/\\-_"
 STARTS = EDGES.replace("!", "")
 
-#: Places in the table of weights, which features share by their hash; and for how many standard errors a weight is lowered.
+#: Places in the table of weights, which features share by their hash.
 SLOTS = 2 ** 22
-CERTAINTY = 2.0
+#: By how many standard errors a weight may be lowered; the labels decide.
+CERTAINTIES = (2.0, 3.0, 4.0)
+#: Labelled documents that are learnt from at most, and the parts by which they judge each other.
+TRAINING_DOCUMENTS = 50_000
+FOLDS = 4
 #: Features counted in a task before their counts are passed on.
 COUNTED = 500_000
 CACHE_WORDS = 200_000
@@ -83,6 +89,16 @@ class Restorer:
         by_pair = pairs / pairs.sum(axis=1, keepdims=True)
         self.cost = (-np.log((counts + 5 * by_pair) / (counts.sum(axis=2, keepdims=True) + 5))).ravel().tolist()
 
+    @cached_property
+    def slots_of(self) -> Memory:
+        """The slots of words, remembered by a worker from task to task."""
+        return Memory(self.slots, CACHE_WORDS)
+
+    @cached_property
+    def words_of(self) -> Memory:
+        """The words of runs of short pieces, remembered likewise."""
+        return Memory(self.joined, CACHE_WORDS)
+
     def _choices(self, word: str) -> list[list[tuple[str, float]]]:
         lattice = []
         for match in re.finditer(r"(.)\1*", word, re.S):
@@ -152,80 +168,132 @@ def words(text: str | None, joined: Callable[[str], list[str]] = lambda run: [ru
 
 
 def _feature_counts(labelled: DataFrame, restorer) -> DataFrame:
-    """``slot`` with the toxic and clean documents that have a feature of it."""
+    """For each ``slot`` the clean and toxic documents of every fold that have a feature of it, in ``c0``, ``t0``, ``c1`` and so on."""
+    columns = [f"{kind}{fold}" for fold in range(FOLDS) for kind in "ct"]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, runs = Memory(restorer.value.slots, CACHE_WORDS), Memory(restorer.value.joined, CACHE_WORDS)
-        counts = {0: Counter(), 1: Counter()}
+        known, runs = restorer.value.slots_of, restorer.value.words_of
+        counts = [Counter() for _ in columns]
 
         def passed_on() -> pd.DataFrame:
-            rows = [(f, n, toxic) for toxic, c in counts.items() for f, n in c.items()]
-            for c in counts.values():
+            rows = [(slot, n, kind) for kind, c in enumerate(counts) for slot, n in c.items()]
+            for c in counts:
                 c.clear()
-            return pd.DataFrame(rows, columns=["slot", "n", "toxic"])
+            return pd.DataFrame(rows, columns=["slot", "n", "kind"])
 
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                counts[toxic].update(set().union(*map(known.__getitem__, words(text, runs.__getitem__))))
-                if len(counts[0]) + len(counts[1]) > COUNTED:
+            for text, toxic, fold in zip(batch["text"], batch["toxic"], batch["fold"]):
+                counts[2 * fold + toxic].update(set().union(*map(known.__getitem__, words(text, runs.__getitem__))))
+                if sum(map(len, counts)) > COUNTED:
                     yield passed_on()
         yield passed_on()
 
-    return (labelled.select("text", "toxic").mapInPandas(count, "slot int, n long, toxic int").groupBy("slot")
-            .agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("clean")))
+    return (labelled.select("text", "toxic", "fold").mapInPandas(count, "slot int, n long, kind int").groupBy("slot")
+            .agg(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(columns))))
 
 
-def _weights(counts: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
-    """By slot: log odds of features, lowered by their uncertainty; 0 unless they speak for toxicity."""
-    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
-    weight = F.log(toxic / (n_toxic + 1)) - F.log(clean / (n_clean + 1)) - CERTAINTY * F.sqrt(1 / toxic + 1 / clean)
-    found = counts.where("toxic >= 3").select("slot", weight.alias("weight")).where("weight > 0").toArrow()  # at most SLOTS
-    weights = np.zeros(SLOTS, dtype=np.float32)
-    weights[found["slot"].to_numpy()] = found["weight"].to_numpy()
-    return weights
+class Weights:
+    """Weights of features by slot, for each fold (learnt from the others; the last from all) and each certainty.
 
+    A weight is the log odds of toxicity, lowered by some standard errors; 0 unless it still speaks for toxicity.
+    """
 
-def _curve(evidence: DataFrame) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from evidence to toxicity, fitted to counts by rounded evidence."""
-    rows = evidence.groupBy(F.round(F.least("evidence", F.lit(50.0)), 1).alias("x"), "toxic").count().collect()
-    x, y, n = (np.array([r[c] for r in rows], dtype=float) for c in ("x", "toxic", "count"))
+    def __init__(self, slots: np.ndarray, counts: np.ndarray, totals: np.ndarray):
+        """``counts`` (slot, fold, clean or toxic) and ``totals`` (fold, clean or toxic) of documents."""
+        counts = np.concatenate([counts.sum(axis=1, keepdims=True) - counts, counts.sum(axis=1, keepdims=True)], axis=1)
+        totals = np.concatenate([totals.sum(axis=0) - totals, totals.sum(axis=0, keepdims=True)])
+        clean, toxic = counts[..., 0] + 0.5, counts[..., 1] + 0.5
+        odds = np.log(toxic / (totals[:, 1] + 1)) - np.log(clean / (totals[:, 0] + 1))
+        lowered = odds[..., None] - np.sqrt(1 / toxic + 1 / clean)[..., None] * np.array(CERTAINTIES)
+        table = np.where(counts[..., 1:] >= 3, np.maximum(lowered, 0), 0)
+        used = table.any(axis=(1, 2))
+        self.table = dict(zip(slots[used].tolist(), table[used].astype(np.float32)))
+
+    def greatest(self, slots: list[int]) -> list[list[float]] | None:
+        """For each fold and certainty the greatest weight among some features; None if they have none."""
+        found = [self.table[slot] for slot in slots if slot in self.table]
+        return np.max(found, axis=0).tolist() if found else None
+
+
+def _curve(evidence: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, float, float]:
+    """Slope and offset of the logistic curve from evidence to toxicity, and the log loss that it leaves."""
     slope = offset = 0.0
-    if not len(rows):
-        return 1.0, -2.0
     for _ in range(50):  # Newton's method with a weak prior, which keeps separable data finite
-        p = 1 / (1 + np.exp(-(slope * x + offset)))
+        p = 1 / (1 + np.exp(-(slope * evidence + offset)))
         v = n * p * (1 - p)
-        gradient = np.array([(n * (y - p) * x).sum() - 0.01 * slope, (n * (y - p)).sum() - 0.01 * offset])
-        hessian = np.array([[(v * x * x).sum() + 0.01, (v * x).sum()], [(v * x).sum(), v.sum() + 0.01]])
+        gradient = np.array([(n * (toxic - p) * evidence).sum() - 0.01 * slope, (n * (toxic - p)).sum() - 0.01 * offset])
+        hessian = np.array([[(v * evidence ** 2).sum() + 0.01, (v * evidence).sum()], [(v * evidence).sum(), v.sum() + 0.01]])
         step = np.linalg.solve(hessian, gradient)
         slope, offset = slope + step[0], offset + step[1]
         if abs(step).max() < 1e-6:
             break
-    return float(slope), float(offset)
+    p = np.clip(1 / (1 + np.exp(-(slope * evidence + offset))), 1e-9, 1 - 1e-9)
+    return float(slope), float(offset), float(-(n * np.where(toxic == 1, np.log(p), np.log(1 - p))).sum())
+
 
+def _best_curve(evidence: DataFrame) -> tuple[int, float, float]:
+    """The certainty (by position) whose evidence tells toxic documents best, with slope and offset of its curve."""
+    rows = (evidence.select("toxic", F.posexplode("evidence").alias("certainty", "x"))
+            .groupBy("certainty", "toxic", F.round("x", 2).alias("x")).count().collect())  # evidence is a logarithm: few values
+    if not rows:
+        return 0, 1.0, -2.0
+    k, y, x, n = (np.array([r[c] for r in rows], dtype=float) for c in ("certainty", "toxic", "x", "count"))
+    curves = [_curve(x[k == i], y[k == i], n[k == i]) for i in range(len(CERTAINTIES))]
+    best = min(range(len(curves)), key=lambda i: curves[i][2])
+    return best, *curves[best][:2]
 
-def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str = "text") -> DataFrame:
+
+def _sample(labels: DataFrame, at_most: int) -> DataFrame:
+    """About ``at_most`` labels, or all if there are fewer, chosen by a hash of ``doc_id``, with a ``fold``."""
+    n = labels.count()
+    chosen = labels if n <= at_most else labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) < int(2 ** 30 * at_most / n))
+    return chosen.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int"))
+
+
+def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str = "text",
+               training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Adds ``score`` (0 to 1, higher: likelier toxic) to every document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); only those where ``training`` holds are learnt from, and
-    only if all labels of a document agree. A null or empty text gets a score too. Without labels all documents
-    have the same low score.
+    only if all labels of a document agree. If there are more than ``training_documents``, about so many are chosen by a hash
+    of their ids. Documents of one fold are judged by weights from the others; from these judgements come the curve and the
+    certainty that weights need. A null or empty text gets a score too. Without labels all documents have the same low score.
     """
     spark = docs.sparkSession
     restorer = spark.sparkContext.broadcast(Restorer(character_counts(docs, text)))
-    learnt = (labels.where(training).groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most"))
+    agreed = (labels.where(training).groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most"))
               .where("toxic = _most and toxic in (0, 1)").drop("_most"))
-    labelled = docs.select("doc_id", F.col(text).alias("text")).join(learnt, "doc_id")
-    n = {r["toxic"]: r["count"] for r in learnt.groupBy("toxic").count().collect()}
-    weights = spark.sparkContext.broadcast(_weights(_feature_counts(labelled, restorer), n.get(1, 0), n.get(0, 0)))
+    learnt = written(_sample(agreed, training_documents), "labels")
+    labelled = written(docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(learnt), "doc_id"), "labelled")  # of bounded size
+    totals = np.zeros((FOLDS, 2))
+    for r in learnt.groupBy("fold", "toxic").count().collect():
+        totals[r["fold"], r["toxic"]] = r["count"]
+    some = " + ".join(f"t{fold}" for fold in range(FOLDS))
+    found = _feature_counts(labelled, restorer).where(f"{some} >= 3").toPandas()  # at most SLOTS
+    weights = spark.sparkContext.broadcast(Weights(
+        found["slot"].to_numpy(), found.drop(columns="slot").to_numpy(dtype=float).reshape(-1, FOLDS, 2), totals))
+
+    def evidence(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = Memory(lambda word: weights.value.greatest(restorer.value.slots_of[word]), CACHE_WORDS)
+        runs = restorer.value.words_of
+        none = [0.0] * len(CERTAINTIES)
+        for texts, folds in batches:
+            weighty = ([none, *(w[fold] for w in map(known.__getitem__, words(t, runs.__getitem__)) if w)] for t, fold in zip(texts, folds))
+            yield pd.Series([[math.log1p(math.fsum(column)) for column in zip(*rows)] for rows in weighty], dtype=object)
+
+    judged = labelled.select("toxic", F.pandas_udf(evidence, "array<double>")("text", "fold").alias("evidence"))
+    best, slope, offset = _best_curve(judged)
 
     @F.pandas_udf("double")
-    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weight = weights.value
-        known = Memory(lambda word: float(weight[restorer.value.slots(word)].max(initial=0)), CACHE_WORDS)
-        runs = Memory(restorer.value.joined, CACHE_WORDS)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def weight(word: str) -> float:
+            found = weights.value.greatest(restorer.value.slots_of[word])
+            return found[FOLDS][best] if found else 0.0
+
+        known = Memory(weight, CACHE_WORDS)
+        runs = restorer.value.words_of
         for batch in batches:
-            yield pd.Series([math.fsum(map(known.__getitem__, words(t, runs.__getitem__))) for t in batch], dtype="float64")
+            found = np.array([math.fsum(map(known.__getitem__, words(t, runs.__getitem__))) for t in batch])
+            yield pd.Series(1 / (1 + np.exp(-(slope * np.log1p(found) + offset))))
 
-    weighed = written(docs.drop("evidence", "score").withColumn("evidence", evidence(F.col(text))).drop(text), "evidence")
-    slope, offset = _curve(weighed.select("doc_id", "evidence").join(learnt, "doc_id"))
-    return weighed.withColumn("score", 1 / (1 + F.exp(-(F.least("evidence", F.lit(50.0)) * slope + offset)))).drop("evidence")
+    return docs.withColumn("score", score(F.col(text)))
