@@ -25,6 +25,8 @@ from schemashift.llm.pieces import BYTE_LEVEL, blocks, splitter, stands_alone
 CACHE_WORDS = 250_000
 #: Token ids of a matrix at most, unless a single piece is longer.
 MATRIX_IDS = 1_000_000
+#: Pieces of so many bytes are merged alone, all occurrences of a pair at once.
+LONG_PIECE = 2000
 NO_RANK = np.int32(2**31 - 1)
 
 
@@ -80,6 +82,10 @@ class BytePairs:
         lengths = np.array([len(p) for p in pieces], dtype=np.int64)
         order = np.argsort(lengths, kind="stable")
         start = int(np.searchsorted(lengths[order], 1))
+        long_ = int(np.searchsorted(lengths[order], LONG_PIECE))
+        for i in order[long_:].tolist():
+            out[i] = self._merge_long(pieces[i])
+        order = order[:long_]
         while start < len(order):
             # one bucket: lengths within a quarter of the shortest, so little of the matrix is padding
             shortest = int(lengths[order[start]])
@@ -90,6 +96,42 @@ class BytePairs:
             start = end
         return out
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The ids of one long piece. A round merges the pair of minimum rank wherever it occurs.
+
+        That equals merging one occurrence after the other unless a merge makes a pair of still lower rank;
+        then the round ends with that merge.
+        """
+        ids = self.of_byte[np.frombuffer(piece, dtype=np.uint8)]
+        ranks = self.pair_ranks(ids[:-1], ids[1:])
+        while len(ranks):
+            rank = ranks.min()
+            if rank == NO_RANK:
+                break
+            at = np.flatnonzero(ranks == rank)
+            if len(at) > 1:  # of overlapping occurrences (a a a) every second one, from the left
+                begins = np.r_[True, np.diff(at) > 1]
+                run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
+                at = at[(np.arange(len(at)) - run) % 2 == 0]
+            # when an occurrence is merged, those left of it already are and those right of it are not
+            before = np.where(np.r_[False, at[1:] - at[:-1] == 2], rank, ids[np.maximum(at - 1, 0)])
+            before[at == 0] = -1
+            after = np.where(at + 2 < len(ids), ids[np.minimum(at + 2, len(ids) - 1)], -1)
+            merged = np.full(len(at), rank)
+            left, right = self.pair_ranks(before, merged), self.pair_ranks(merged, after)
+            lower = np.flatnonzero(np.minimum(left, right) < rank)
+            if len(lower):
+                at, left, right = at[:lower[0] + 1], left[:lower[0] + 1], right[:lower[0] + 1]
+            adjacent = np.flatnonzero(at[1:] - at[:-1] == 2)
+            right[adjacent] = left[adjacent + 1]  # the pair of two merged neighbours
+            ids[at] = rank
+            ranks[at[at > 0] - 1] = left[at > 0]
+            inner = at + 1 < len(ranks)
+            ranks[at[inner] + 1] = right[inner]
+            # the pair right of a merged one takes its place
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at)
+        return ids.astype("<u4").tobytes()
+
     def _merge(self, pieces: list[bytes], rows: np.ndarray, out: list[bytes]) -> None:
         width = max(map(len, pieces))
         packed = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), dtype=np.uint8)

@@ -41,6 +41,18 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(documents, tokenize
         assert back[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_long_pieces_equal_the_library(tokenizers):
+    path = f"{tokenizers}/byte_bpe_multi_50k.tiktoken"
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+    rnd = random.Random(8)
+    known = [t.decode() for t in ranks if t.isalpha()]
+    n = byte_pairs.LONG_PIECE
+    pieces = ["a" * n, "ab" * n, "aab" * n, *("".join(rnd.choices(letters, k=n)) for letters in ("ab", "etaoinsrh", known) for _ in range(5))]
+    got = byte_pairs.BytePairs(path).encode([p.encode() for p in pieces])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == list(map(library.encode_ordinary, pieces))
+
+
 def test_packing_keeps_every_token_once(documents, tokenizers):
     path, capacity = f"{tokenizers}/word_bpe_49k.json", 16
     library = Tokenizer.from_file(path)
