@@ -29,6 +29,9 @@ MANY_DIGITS = r"[0-9].*[0-9].*[0-9].*[0-9]"
 #: deviations it exceeds what ordinary strings of its length reach.
 LEAST_LOG_RATIO, DEVIATIONS = 15.0, 6.0
 
+#: Matches located together.
+BLOCK_MATCHES = 256
+
 FIRST, LAST = 32, 126  # printable ASCII
 CHARACTERS = LAST - FIRST + 1
 SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>"
@@ -46,7 +49,11 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
         between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
         values = found if group == 0 else F.regexp_extract_all(text, expression, F.lit(group))
         parts = F.arrays_zip(found.alias("found"), values.alias("value"), F.slice(between, 1, F.size(found)).alias("gap"))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+        return bind(parts, spans)
+
+    def spans(parts: Column) -> Column:
+        def block(number: Column) -> Column:
+            return F.slice(parts, number * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES))
 
         def add(seen: Column, part: Column) -> Column:
             begin = seen["at"] + part["gap"]
@@ -55,7 +62,15 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
                             F.lit(kind).alias("kind"), part["value"].alias("value"))
             return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(seen["spans"], F.array(span)))
                             .otherwise(seen["spans"]).alias("spans"))
-        return F.aggregate(parts, start, add)["spans"]
+
+        def of_block(begin: Column, number: Column) -> Column:
+            return F.aggregate(block(number), F.struct(begin.alias("at"), F.array().cast(SPAN).alias("spans")), add)["spans"]
+
+        # appending copies an array, so only short ones grow: those of a block, and the places where blocks begin
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK_MATCHES).cast("int"))
+        lengths = F.transform(numbers, lambda k: F.aggregate(block(k), F.lit(0), lambda n, part: n + part["gap"] + F.length(part["found"])))
+        begins = F.aggregate(lengths, F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)))
+        return F.flatten(F.transform(bind(begins, lambda b: F.slice(b, 1, F.size(b) - 1)), of_block))
 
     return bind(F.regexp_extract_all(text, expression, F.lit(0)),
                 lambda found: F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(located(found)))
