@@ -217,7 +217,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor_limit: int = A
     distinct = shared.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "strings")).alias("at"))
     distinct = written(distinct, "distinct")
     sizes = distinct.groupBy("anchor").agg(F.ceil(F.sum(F.col("at.strings") + length) / anchor_limit).alias("tasks"))
-    wanted = (distinct.join(sizes, "anchor").groupBy("at.doc")
+    crowded = written(sizes.where("tasks > 1"), "crowded")  # few, so that the join need not bring an anchor's rows together
+    wanted = (distinct.join(crowded, "anchor", "left").withColumn("tasks", F.coalesce("tasks", F.lit(1))).groupBy("at.doc")
               .agg(F.collect_list(F.struct("anchor", "digest", "n", "tasks", "at.first", "at.strings")).alias("wanted")))
     texts = keyed.join(wanted, "doc").mapInPandas(_cut_out(length), "anchor long, digest long, n long, tasks long, bytes binary")
     dealt = texts.repartition("anchor", F.pmod("digest", "tasks")).sortWithinPartitions("anchor", "digest")
@@ -252,7 +253,7 @@ def without_repeated(docs: DataFrame, length: int = LENGTH, anchor_limit: int =
             out.append((rest.decode(errors="ignore") if as_text else rest, len(data) - len(rest), spans))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
-    ranges = repeated_ranges(docs, length, anchor_limit, text).withColumnRenamed("doc", "_doc")
+    ranges = repeated_ranges(docs, length, anchor_limit, text).select(F.col("doc").alias("_doc"), F.col("ranges").alias("_ranges"))
     carried = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
     return (docs.join(ranges, F.unhex(F.md5(F.coalesce(text, F.lit("")))) == F.col("_doc"), "left")
-            .select(*carried, removed(F.col(text), F.col("ranges")).alias("_removed")).select(*carried, "_removed.*"))
+            .select(*carried, removed(F.col(text), F.col("_ranges")).alias("_removed")).select(*carried, "_removed.*"))

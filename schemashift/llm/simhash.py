@@ -51,6 +51,7 @@ def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 4, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Adds the fingerprint of every text in column ``name``, which is replaced if it exists; 0 for a null or empty text."""
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
@@ -152,6 +153,6 @@ def near_duplicates(docs: DataFrame, distance: int = 4, doc_id: str = "doc_id",
     roots = connected_components(near_links(prints, distance))
     rooted = written(prints.join(roots, prints.fp == roots.node, "left")
                      .select("fp", "first", F.coalesce("root", "fp").alias("root")), "rooted")
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    component = written(rooted.join(smallest, "root").select("fp", "component_id"), "component")
-    return docs.drop("component_id").join(component, F.col(name) == F.col("fp"), "left").drop("fp")
+    smallest = written(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "smallest")  # lets the join split a large component
+    component = written(rooted.join(smallest, "root").select(F.col("fp").alias("_fp"), "component_id"), "component")
+    return docs.drop("component_id").join(component, F.col(name) == F.col("_fp"), "left").drop("_fp")

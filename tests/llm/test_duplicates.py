@@ -80,6 +80,15 @@ def test_repeated_strings_equal_brute_force(documents):
     assert repeated_strings.without_repeated(documents([]), length=64).count() == 0
 
 
+def test_columns_with_any_name_stay(documents):
+    docs = documents(["one two three four " * 20, "one two three four " * 20, None])
+    for name in ("ranges", "doc", "fp", "root", "tasks"):
+        named = docs.withColumnRenamed("lang", name)
+        assert {r[name] for r in repeated_strings.without_repeated(named, length=64).collect()} == {"en"}
+        linked = simhash.near_duplicates(simhash.with_fingerprint(named)).collect()
+        assert {(r["doc_id"], r["component_id"], r[name]) for r in linked} == {(0, 0, "en"), (1, 0, "en"), (2, 2, "en")}
+
+
 def test_equal_prefixes():
     codes = np.frombuffer(b"abcabcabd", dtype=np.uint8).astype(np.int64) + 1
     classes = repeated_strings.equal_prefixes(np.r_[codes, 0], 3)
