@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -52,8 +53,9 @@ CERTAINTIES = (2.0, 3.0, 4.0)
 TRAINING_DOCUMENTS = 50_000
 FOLDS = 4
 #: Features counted in a task before their counts are passed on.
-COUNTED = 500_000
-CACHE_WORDS = 200_000
+COUNTED = 200_000
+#: Words that a worker remembers, and words or runs whose values are larger.
+CACHE_WORDS, CACHE_LARGE = 100_000, 20_000
 
 
 def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -97,7 +99,7 @@ class Restorer:
     @cached_property
     def words_of(self) -> Memory:
         """The words of runs of short pieces, remembered likewise."""
-        return Memory(self.joined, CACHE_WORDS)
+        return Memory(self.joined, CACHE_LARGE)
 
     def _choices(self, word: str) -> list[list[tuple[str, float]]]:
         lattice = []
@@ -176,10 +178,11 @@ def _feature_counts(labelled: DataFrame, restorer) -> DataFrame:
         counts = [Counter() for _ in columns]
 
         def passed_on() -> pd.DataFrame:
-            rows = [(slot, n, kind) for kind, c in enumerate(counts) for slot, n in c.items()]
+            sizes = list(map(len, counts))
+            slots, n = (np.fromiter(chain.from_iterable(part(c) for c in counts), dtype=np.int64, count=sum(sizes)) for part in (Counter.keys, Counter.values))
             for c in counts:
                 c.clear()
-            return pd.DataFrame(rows, columns=["slot", "n", "kind"])
+            return pd.DataFrame({"slot": slots, "n": n, "kind": np.repeat(np.arange(len(counts)), sizes)})
 
         for batch in batches:
             for text, toxic, fold in zip(batch["text"], batch["toxic"], batch["fold"]):
@@ -274,7 +277,7 @@ def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str =
         found["slot"].to_numpy(), found.drop(columns="slot").to_numpy(dtype=float).reshape(-1, FOLDS, 2), totals))
 
     def evidence(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = Memory(lambda word: weights.value.greatest(restorer.value.slots_of[word]), CACHE_WORDS)
+        known = Memory(lambda word: weights.value.greatest(restorer.value.slots_of[word]), CACHE_LARGE)
         runs = restorer.value.words_of
         none = [0.0] * len(CERTAINTIES)
         for texts, folds in batches:
@@ -287,7 +290,7 @@ def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str =
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         def weight(word: str) -> float:
-            found = weights.value.greatest(restorer.value.slots_of[word])
+            found = weights.value.greatest(restorer.value.slots(word))
             return found[FOLDS][best] if found else 0.0
 
         known = Memory(weight, CACHE_WORDS)
