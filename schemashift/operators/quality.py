@@ -123,6 +123,28 @@ def reconcile(before: DataFrame, after: DataFrame, key: str, cols: Sequence[str]
             .where(F.col("status").isNotNull()))
 
 
+def reconcile_by_digest(before: DataFrame, after: DataFrame, key: str, cols: Sequence[str], path: str) -> DataFrame:
+    """As :func:`reconcile`, for wide rows that mostly agree; rows that share a key are copies and count once.
+
+    Keys and 128-bit digests of the rows are compared first and what differs is written to ``path``. Whole rows are
+    then read only for keys that both sides have with different digests."""
+    def digests(df: DataFrame, name: str) -> DataFrame:
+        # a hash passes over NULLs, so which columns are NULL is hashed too
+        values = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
+        digest = F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values))
+        return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(digest).alias(name))
+
+    both = digests(before, "_before").join(digests(after, "_after"), key, "full_outer")
+    status = F.when(F.col("_after").isNull(), "missing").when(F.col("_before").isNull(), "extra").otherwise("changed")
+    differing = both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(key, status.alias("status"))
+    differing.write.parquet(path)
+    found = before.sparkSession.read.schema(differing.schema).parquet(path)
+    changed = found.where("status = 'changed'").select(key)
+    rows = [df.select(key, *cols).join(changed, key, "left_semi").dropDuplicates([key]) for df in (before, after)]
+    one_sided = found.where("status != 'changed'").withColumn("changed_columns", F.array().cast("array<string>"))
+    return one_sided.unionByName(reconcile(*rows, key, cols))
+
+
 def compare_by_key(before: DataFrame, after: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """One row: (missing, extra, changed) counts of :func:`reconcile`."""
     r = reconcile(before, after, key, cols)

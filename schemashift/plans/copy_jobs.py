@@ -127,11 +127,10 @@ def consultation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct consultations against the copy by id, over the 12 initial
-    columns: missing, extra and changed rows."""
+    columns: missing, extra and changed rows.  Rows are compared by digests, so notes and other long texts stay where they are."""
     run, path = build_copy(spark, folder, "reconcile_tables")
-    before = M.distinct_consultations(read_table(spark, folder, "consultations"))
-    after = read_copy(spark, path)
-    return quality.reconcile(before, after, "id", CONSULTATIONS.names[1:])
+    before = read_table(spark, folder, "consultations")
+    return quality.reconcile_by_digest(before, read_copy(spark, path), "id", CONSULTATIONS.names[1:], f"{run}/differing")
 
 
 def catch_up(spark: SparkSession, source: DataFrame, path: str, run: str) -> DataFrame:

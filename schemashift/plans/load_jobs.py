@@ -30,12 +30,17 @@ def _write_split(spark: SparkSession, df: DataFrame, run: str, table: str, key:
     return done
 
 
-def conform_patients(patients: DataFrame) -> DataFrame:
+def conform_patients(patients: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+    """Patients with their status. A national number is taken if one of ``accepted``, loaded earlier, has it or a valid smaller id."""
     rules = (C.null_rules(["first_name", "last_name", "birth_date", "gender", "ssn", "created_at", "updated_at"])
              + [C.domain_rule("gender", GENDER_CODES_V1)] + C.length_rules(PATIENTS.lengths))
     staged = patients.withColumn("_early", C.first_failure(rules))
     flagged = C.flag_later_duplicates(staged, "ssn", "id", F.col("_early").isNull(), "_dup_ssn")
-    return C.with_status(flagged, rules + [("duplicate:ssn", F.col("_dup_ssn"))]).drop("_early", "_dup_ssn")
+    taken = F.col("_dup_ssn")
+    if accepted is not None:
+        flagged = C.flag_reference(flagged, "ssn", accepted, "ssn", "_held")
+        taken = taken | F.col("_held")
+    return C.with_status(flagged, rules + [("duplicate:ssn", taken)]).drop("_early", "_dup_ssn", "_held")
 
 
 def typed_load_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,29 +140,34 @@ def typed_load_consultation_changes(spark: SparkSession, folder: str) -> DataFra
     return done.select("seq", "copies", "status", "reason")
 
 
+INITIAL_TABLES = (("patients", None), ("consultations", conform_consultations), ("prescriptions", conform_prescriptions))
+
+
+def _load_parents_first(spark: SparkSession, folder: str, finish) -> dict[str, DataFrame]:
+    done = {}
+    parent = None
+    for table, conform in INITIAL_TABLES:
+        rows = read_table(spark, folder, table)
+        done[table] = finish(conform(rows, parent) if conform else conform_patients(rows.dropDuplicates(["id"])), table)
+        parent = done[table].where(F.col("status") == "ok")
+    return done
+
+
+def load_initial_tables(spark: SparkSession, folder: str, run: str) -> dict[str, DataFrame]:
+    """Write the three initial tables and their quarantine to ``run``; all their rows with ``status`` and ``reason``."""
+    return _load_parents_first(spark, folder, lambda rows, table: _write_split(spark, rows, run, table, "id", extra=("copies",)))
+
+
 def initial_load(spark: SparkSession, folder: str, quarantine: bool = True) -> DataFrame:
     """Load the three initial tables so that every declared rule holds at once; rows per table and outcome.
 
     A reference counts only if the row it names was accepted itself, so the tables are loaded parents
     first.  Without ``quarantine`` any reject fails the run before a table is written."""
-    run = new_run_dir(spark, "initial_load")
-    patients = conform_patients(read_table(spark, folder, "patients").dropDuplicates(["id"]))
-    steps = (("patients", None), ("consultations", conform_consultations), ("prescriptions", conform_prescriptions))
-
-    def load(finish) -> dict[str, DataFrame]:
-        done = {}
-        parent = None
-        for table, conform in steps:
-            rows = conform(read_table(spark, folder, table), parent) if conform else patients
-            done[table] = finish(rows, table)
-            parent = done[table].where(F.col("status") == "ok")
-        return done
-
     if not quarantine:
-        for table, rows in load(lambda rows, table: rows).items():
+        for table, rows in _load_parents_first(spark, folder, lambda rows, table: rows).items():
             if not rows.where(F.col("status") == "rejected").isEmpty():
                 raise M.RejectsFound(f"the load of {table} found rejects and quarantine is off")
-    loaded = load(lambda rows, table: _write_split(spark, rows, run, table, "id", extra=("copies",)))
+    loaded = load_initial_tables(spark, folder, new_run_dir(spark, "initial_load"))
     return reduce(DataFrame.unionByName, (
         rows.groupBy(F.coalesce("reason", F.lit("ok")).alias("outcome")).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(table).alias("table_name"), "outcome", "row_count") for table, rows in loaded.items()))
