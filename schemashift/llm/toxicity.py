@@ -39,6 +39,8 @@ CODES = ALPHABET.tolist()
 SIZE = 59
 
 LETTER, DOUBLED = re.compile(r"[^\W\d_]"), re.compile(r"([^\W\d_])\1")
+#: A letter three times in a row, or two doubled letters side by side.
+CROWDED = re.compile(r"([^\W\d_])\1(?:\1|([^\W\d_])\2)")
 SIGN = re.compile(r"[\d@$!+._\-*~'`|/\\]")
 #: Three or more pieces of one or two characters with white space between them.
 SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s++\S{1,2}(?!\S)){2,}")
@@ -78,6 +80,8 @@ def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def disguised(word: str) -> bool:
     """Whether a word mixes letters with signs, has only signs that stand for letters, or repeats a letter."""
+    if word.isalpha():
+        return DOUBLED.search(word) is not None
     if LETTER.search(word):
         return bool(SIGN.search(word) or DOUBLED.search(word))
     return bool(word) and STANDS_FOR.keys() >= set(word)
@@ -119,8 +123,19 @@ class Restorer:
                 lattice.append([(char, REPEAT_COST), (char * 2, REPEAT_COST)])
         return lattice
 
+    def _undoubled(self, match: re.Match) -> str:
+        """A doubled letter, once or twice: with plain letters around it, only its two neighbours decide."""
+        word, start, end = match.string, match.start(), match.end()
+        around = word[start - 1:start] or " ", match[1], word[end:end + 1] or " "
+        before, letter, after = (CODES[ord(c)] if ord(c) < 256 else 0 for c in around)
+        once = (before * SIZE + letter) * SIZE
+        twice = self.cost[once + letter] + self.cost[(letter * SIZE + letter) * SIZE + after]
+        return match[1] if REPEAT_COST + self.cost[once + after] < twice else match[0]
+
     def restore(self, word: str) -> str:
         """The likeliest plain form of a lower-case word, or of several pieces with spaces between them."""
+        if word.isalpha() and not CROWDED.search(word):
+            return DOUBLED.sub(self._undoubled, word)
         paths: dict = {(0, 0): (0.0, None)}  # the best path to each pair of last letters, as its last step and the path before
         for choices in [*self._choices(word), [(" ", 0.0)]]:
             reached: dict = {}
@@ -277,7 +292,7 @@ def with_score(docs: DataFrame, labels: DataFrame, training: Column, text: str =
         found["slot"].to_numpy(), found.drop(columns="slot").to_numpy(dtype=float).reshape(-1, FOLDS, 2), totals))
 
     def evidence(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = Memory(lambda word: weights.value.greatest(restorer.value.slots_of[word]), CACHE_LARGE)
+        known = Memory(lambda word: weights.value.greatest(restorer.value.slots(word)), CACHE_WORDS)
         runs = restorer.value.words_of
         none = [0.0] * len(CERTAINTIES)
         for texts, folds in batches:
