@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemashift.operators import ids, quality
+from schemashift.operators import ids, quality, statistics
 from schemashift.plans import medical as M
 from schemashift.session import new_run_dir
 from schemashift.sources import layout
@@ -176,6 +176,21 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return prof.select("column_name", "null_count", "distinct_estimate", "min_value", "max_value")
 
 
+def profile_copy(spark: SparkSession, path: str, kept: str) -> DataFrame:
+    """Statistics of every column of the yearly copy at ``path``, for each year and for 'all' of them.
+
+    They are kept in the folder ``kept``; the next call with it reads only files that have come since."""
+    by_year, _ = statistics.refresh(spark, path, M.copy_schema(), "bucket", kept)
+    stored = by_year.where(F.col("part") != layout.REJECTED)
+    return statistics.profile(stored.unionByName(statistics.merged(stored))).withColumnRenamed("part", "bucket")
+
+
+def yearly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate statistics of the yearly copy by year and column, as a first look at what a migration moved."""
+    run, path = build_copy(spark, folder, "yearly_profile")
+    return profile_copy(spark, path, f"{run}/statistics")
+
+
 def new_consultations(feed: DataFrame) -> DataFrame:
     """New visits of the feed: op 'I' with no id yet, copies once."""
     return feed.where((F.col("op") == "I") & F.col("id").isNull()).dropDuplicates(["seq"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemashift.functions.text import char_len, null_safe_differs
-from schemashift.operators import changes, entities, quality, reshape
+from schemashift.operators import changes, entities, reshape, statistics
 from schemashift.operators.protect import blind_index, decrypt_column, encrypt_column, rotate_column
 from schemashift.session import new_run_dir
 from schemashift.sources import layout
@@ -367,7 +367,7 @@ def contract(spark: SparkSession, v2: Version, run_dir: str | None = None) -> Ve
     v3.refer(v2, "prescriptions", "addresses", "doctors", "gender_ref", COPY)
     v3.views = ("consultations_legacy",)
     for t in ("patients", "consultations"):
-        quality.profile(v3.read(spark, t)).write.mode("errorifexists").parquet(f"{v3.folder}/_stats/{t}")
+        statistics.profile(statistics.sketched(v3.read(spark, t))).write.mode("errorifexists").parquet(f"{v3.folder}/_stats/{t}")
     v3.write_manifest(spark)
     return v3
 

@@ -2,19 +2,20 @@
 
 * :func:`latest_state_stream` keeps, per key, the change with the highest seq in
   the state store (a streaming aggregate in update mode) and writes the changed
-  keys of each micro-batch to ``<sink>/batch_id=N``.  Readers take the highest
-  seq per key over all batch folders, so arrival order,
-  redelivery and retries do not matter.
+  keys of each micro-batch to a folder of ``sink``.  Readers take the highest
+  seq per key over the folders, so arrival order, redelivery and retries do
+  not matter.  Folders are merged as they add up
+  (see :mod:`schemashift.streaming.batch_folders`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemashift.operators.changes import latest_by_key
+from schemashift.streaming.batch_folders import write_batch
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -26,20 +27,13 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def write_batch_folder(sink: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: each micro-batch to its own folder, replaced on retry."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-    return write
-
-
 def latest_state_stream(stream: DataFrame, key: str, cols: Sequence[str], sink: str, checkpoint: str,
                         order: str = "seq", available_now: bool = True):
     """Keep the latest change per ``key`` (by ``order``) as streaming state."""
     fields = [order] + [c for c in cols if c != order]
     agg = stream.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_w"))
     out = agg.select(key, *[F.col(f"_w.{c}").alias(c) for c in fields])
-    writer = out.writeStream.outputMode("update").foreachBatch(write_batch_folder(sink))
+    writer = out.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, sink, key, order))
     return _run(writer, checkpoint, available_now)
 
 

@@ -20,6 +20,7 @@ from schemashift.sources import layout
 from schemashift.sources.specs import ADDRESS_CHANGES
 from schemashift.sources.tables import read_table
 from schemashift.streaming import feeds
+from schemashift.streaming.batch_folders import read_batches
 from schemashift.streaming.sources import stream_table
 
 SYNC_FIELDS = ["changed_at", "line1", "line2", "city", "postal_code"]
@@ -36,10 +37,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _latest(spark: SparkSession, sink: str, key: str, cols: list[str]) -> DataFrame:
     schema = ", ".join([f"{key} bigint", "seq bigint"] + [
         f"{c} {ADDRESS_CHANGES.struct()[c].dataType.simpleString()}" for c in cols])
-    rows = _read_or_empty(spark, sink, schema)
-    if "batch_id" in rows.columns:
-        rows = rows.drop("batch_id")
-    return changes.latest_by_key(rows, key, "seq", ["seq"] + cols)
+    return changes.latest_by_key(read_batches(spark, sink, schema), key, "seq", ["seq"] + cols)
 
 
 def stream_sync_address(spark: SparkSession, folder: str, run: str | None = None,
