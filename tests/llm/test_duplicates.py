@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import xxhash
 
 from schemashift.llm import repeated_strings, simhash
 
@@ -93,3 +95,26 @@ def test_equal_prefixes():
     codes = np.frombuffer(b"abcabcabd", dtype=np.uint8).astype(np.int64) + 1
     classes = repeated_strings.equal_prefixes(np.r_[codes, 0], 3)
     assert classes[:3].tolist() == classes[3:6].tolist() and len(set(classes[:7].tolist())) == 4
+
+
+def test_strings_dealt_to_several_tasks_keep_their_hashes():
+    """A string has the same hash in every task, whatever is searched beside it there."""
+    rnd = random.Random(3)
+    crowded, copied = (1, 5, 1, 2, sentence(rnd, 40).encode()), (2, 6, 2, 1, sentence(rnd, 40).encode())
+    alone, beside = (next(repeated_strings._search(64)(iter([pd.DataFrame(rows, columns=["anchor", "digest", "n", "tasks", "bytes"])])))
+                     for rows in ([crowded], [crowded, copied]))
+    want = [xxhash.xxh3_64_intdigest(crowded[4][k:k + 64]) - 2 ** 63 for k in range(len(crowded[4]) - 63)]
+    assert alone["string"].tolist() == beside["string"].dropna().tolist() == want
+    assert beside.loc[beside["string"].isna(), ["anchor", "start", "end"]].values.tolist() == [[2, 0, len(copied[4]) - 63]]
+
+
+def test_equal_prefixes_of_long_strings():
+    """Strings longer than one sort key, with ends between them, against a comparison of all of them."""
+    rnd = random.Random(5)
+    for letters in ("ab", "abcdefgh"):
+        common = "".join(rnd.choices(letters, k=90))
+        texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 9))) + common[rnd.randint(0, 20):rnd.randint(60, 90)] for _ in range(30)]
+        joined = "\0".join(texts) + "\0"
+        classes = repeated_strings.equal_prefixes(np.array([ord(c) + 1 if c != "\0" else 0 for c in joined]), 40)
+        found = {(joined[k:k + 40], classes[k]) for k in range(len(joined) - 40) if "\0" not in joined[k:k + 40]}
+        assert len(found) == len({s for s, _ in found}) == len({c for _, c in found})
